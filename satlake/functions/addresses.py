@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from satlake.session import ship_package
+
 #: The Bitcoin Base58 alphabet (no 0, O, I or l).
 B58_ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 _B58_INDEX = {c: i for i, c in enumerate(B58_ALPHABET)}
@@ -88,11 +90,13 @@ def sha256d(data) -> Column:
 
 def base58_encode(data) -> Column:
     """Base58 text of a binary column (no checksum added)."""
+    ship_package()
     return _b58encode_udf(_col(data))
 
 
 def base58_decode(text) -> Column:
     """Bytes of a Base58 text column; null when a character is not in the alphabet."""
+    ship_package()
     return _b58decode_udf(_col(text))
 
 
@@ -108,6 +112,7 @@ def base58check(payload, version: int | Column = VERSION_P2PKH) -> Column:
 
 def hash160(data) -> Column:
     """RIPEMD-160 of SHA-256, as binary (the key hash used by addresses)."""
+    ship_package()
     return _ripemd160_udf(F.unhex(F.sha2(_col(data), 256)))
 
 

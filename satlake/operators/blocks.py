@@ -9,17 +9,18 @@ from pyspark.sql.window import Window
 
 from satlake.functions.times import seconds_to_timestamp
 from satlake.operators.decode import decode_blocks
+from satlake.session import ship_package
 from satlake.sources.raw_blocks import parse_block_lines, read_block_lines
 
 
 def decoded_block_file(spark: SparkSession, path: str, fmt: str = "parquet", detail: bool = True,
-                       keep_raw: bool = False) -> DataFrame:
+                       keep_raw: bool = False, witness: bool | None = None) -> DataFrame:
     """Scan and decode a raw block file in one pass.
 
     One row per non-blank line (see ``DECODED_BLOCK_SCHEMA``); ``error`` holds
     the quarantine reason of a line that cannot be decoded.
     """
-    return decode_blocks(parse_block_lines(read_block_lines(spark, path, fmt)), detail, keep_raw)
+    return decode_blocks(parse_block_lines(read_block_lines(spark, path, fmt)), detail, keep_raw, witness)
 
 
 def valid_blocks(decoded: DataFrame) -> DataFrame:
@@ -162,6 +163,7 @@ def merkle_root_check(decoded: DataFrame) -> DataFrame:
     The transaction hashes of one block are already in that block's row, so
     the root is computed per row with no shuffle.
     """
+    ship_package(decoded.sparkSession)
     return (valid_blocks(decoded)
             .select("height", F.col("merkle_root").alias("header_root"),
                     _merkle_root_udf(F.col("txs.tx_hash")).alias("computed_root"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from satlake.session import ship_package
+
 INPUT_TYPE = T.StructType([
     T.StructField("prev_tx_hash", T.StringType()),
     T.StructField("prev_output_index", T.LongType()),
@@ -102,7 +104,7 @@ def _to_record_batch(line_no, height, errors, cols, kept=None):
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _decoder(detail: bool, keep_raw: bool = False):
+def _decoder(detail: bool, keep_raw: bool = False, witness: bool | None = None):
     def decode(batches):
         from satlake.functions.wire import BlockColumns
 
@@ -111,7 +113,7 @@ def _decoder(detail: bool, keep_raw: bool = False):
             heights = batch.column("height").to_pylist()
             reasons = batch.column("reason").to_pylist()
             raws = batch.column("raw")
-            cols, lines, hs, errors, pending = BlockColumns(detail), [], [], [], 0
+            cols, lines, hs, errors, pending = BlockColumns(detail, witness), [], [], [], 0
             kept = [] if keep_raw else None
             for i in range(batch.num_rows):
                 raw = raws[i].as_py()
@@ -130,7 +132,7 @@ def _decoder(detail: bool, keep_raw: bool = False):
                         kept.append(None if error else raw[:cols.header[-1][-1]])
                 if pending >= _FLUSH_BYTES:
                     yield _to_record_batch(lines, hs, errors, cols, kept)
-                    cols, lines, hs, errors, pending = BlockColumns(detail), [], [], [], 0
+                    cols, lines, hs, errors, pending = BlockColumns(detail, witness), [], [], [], 0
                     kept = [] if keep_raw else None
             if lines:
                 yield _to_record_batch(lines, hs, errors, cols, kept)
@@ -138,7 +140,8 @@ def _decoder(detail: bool, keep_raw: bool = False):
     return decode
 
 
-def decode_blocks(blocks: DataFrame, detail: bool = True, keep_raw: bool = False) -> DataFrame:
+def decode_blocks(blocks: DataFrame, detail: bool = True, keep_raw: bool = False,
+                  witness: bool | None = None) -> DataFrame:
     """Decode ``(line_no, height, [reason,] raw)`` rows into :data:`DECODED_BLOCK_SCHEMA` rows.
 
     ``error`` is null for a block that decodes, the given ``reason`` for a line
@@ -155,6 +158,7 @@ def decode_blocks(blocks: DataFrame, detail: bool = True, keep_raw: bool = False
     often a single split.
     """
     spark = blocks.sparkSession
+    ship_package(spark)
     cols = blocks.select(
         F.col("line_no").cast("long").alias("line_no"),
         F.col("height").cast("long").alias("height"),
@@ -167,4 +171,4 @@ def decode_blocks(blocks: DataFrame, detail: bool = True, keep_raw: bool = False
     schema = DECODED_BLOCK_SCHEMA
     if keep_raw:
         schema = T.StructType(schema.fields + [T.StructField("block_raw", T.BinaryType())])
-    return cols.mapInArrow(_decoder(detail, keep_raw), schema)
+    return cols.mapInArrow(_decoder(detail, keep_raw, witness), schema)

@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,3 +67,45 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED_TO: set[str] = set()
+_PACKAGE_ZIP: list[str] = []
+
+
+def _package_zip() -> str:
+    """Zip this package once per process (a driver-side copy for ``addPyFile``)."""
+    if not _PACKAGE_ZIP:
+        import zipfile
+
+        root = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="satlake-pkg-")
+        path = os.path.join(folder, "satlake.zip")
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _dirs, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.join("satlake", os.path.relpath(full, root)))
+        _PACKAGE_ZIP.append(path)
+    return _PACKAGE_ZIP[0]
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Steps that run Python on executors (the block decoder and the Base58,
+    RIPEMD-160 and Merkle helpers) call this, so a session built elsewhere
+    needs no worker import path.  It adds the package once per application.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no context to ship through
+        return
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    sc.addPyFile(_package_zip())
+    _SHIPPED_TO.add(sc.applicationId)
