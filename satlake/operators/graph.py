@@ -10,66 +10,114 @@ earlier rounds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from satlake.session import checkpoint_root
+from satlake.session import scratch_path
 
 class _Rounds:
-    """Checkpoint each round's state; the previous round's cached copy is released."""
+    """Write each round's state as Parquet under the checkpoint folder and read it back.
 
-    def __init__(self, df: DataFrame):
-        checkpoint_root(df.sparkSession)
+    One job per round, a short plan for the next round, and nothing to
+    recompute after a lost executor.  The folders of earlier rounds were made
+    by this run and are deleted once two newer rounds exist.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        self.spark = df.sparkSession
+        self.folder = scratch_path(self.spark, name)
         self.round = 0
+        self._paths: list[str] = []
         self.current = self._save(df)
 
-    @staticmethod
-    def _save(df: DataFrame) -> DataFrame:
-        # Cache first so that writing the checkpoint does not compute the round again.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
-
-    def advance(self, df: DataFrame) -> DataFrame:
-        """Save ``df`` (computed from the current state) and make it the current state."""
+    def _save(self, df: DataFrame, drop: tuple[str, ...] = (), **metrics) -> DataFrame:
+        path = f"{self.folder}/round-{self.round:05d}"
+        self.metrics = {}
+        obs = None
+        if metrics:
+            obs = Observation(f"{self.folder.rsplit('/', 1)[-1]}-{self.round}")
+            df = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
+        df.drop(*drop).write.mode("overwrite").parquet(path)
+        if obs is not None:
+            self.metrics = obs.get
+        # Keep this round and the one before it (convergence checks compare the two).
+        for old in self._paths[:-1]:
+            _delete_path(self.spark, old)
+        self._paths = self._paths[-1:] + [path]
+        return self.spark.read.parquet(path)
+
+    def advance(self, df: DataFrame, drop: tuple[str, ...] = (), **metrics) -> DataFrame:
+        """Save ``df`` (computed from the current state) and make it the current state.
+
+        ``metrics`` are aggregate columns observed while writing, so a
+        convergence test costs no extra job; read them from ``self.metrics``.
+        """
         self.round += 1
-        self.current = self._save(df)
+        self.current = self._save(df, drop, **metrics)
         return self.current
 
 
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an input that every round reads once, under the checkpoint folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct ``(u, v)`` edge sets are equal (one job)."""
+    diff = (a.select("u", "v", F.lit(1).alias("_a"))
+            .join(b.select("u", "v", F.lit(1).alias("_b")), ["u", "v"], "full_outer")
+            .where(F.col("_a").isNull() | F.col("_b").isNull()))
+    return diff.isEmpty()
+
+
+def _delete_path(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+#: Steps chained into one saved round.  A step refers to the previous
+#: state twice, so a round's plan holds up to 2**steps copies of a step
+#: (exchange reuse computes each once); a few steps save jobs without making
+#: plans slow to analyse.
+DEPTH_STEPS_PER_ROUND = 2
+RANK_STEPS_PER_ROUND = 3
+
+
 def ancestry_depth(txs: DataFrame, inputs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Per transaction: the longest chain of in-file spends leading to it, and its parent count.
 
     ``txs`` has ``tx_hash, height``; ``inputs`` has ``tx_hash, prev_tx_hash``.
     Parents are transactions of ``txs`` whose outputs an input spends.  Depths
-    are relaxed round by round (``depth = 1 + max parent depth``) until no depth
-    changes; only transactions whose parents changed are revisited.
+    are relaxed (``depth = 1 + max parent depth``) until none changes; each
+    step only follows edges out of transactions whose depth just changed.
     """
-    nodes = txs.select("tx_hash", "height")
-    edges = (inputs.select("tx_hash", F.col("prev_tx_hash").alias("parent")).distinct()
-             .join(nodes.select(F.col("tx_hash").alias("parent")), "parent", "left_semi")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    nodes = _stage(txs.select("tx_hash", "height"), "spend-nodes")
+    edges = _stage(inputs.select("tx_hash", F.col("prev_tx_hash").alias("parent")).distinct()
+                   .join(nodes.select(F.col("tx_hash").alias("parent")), "parent", "left_semi"), "spend-edges")
     parents = edges.groupBy("tx_hash").agg(F.count(F.lit(1)).cast("int").alias("parents"))
-    state = _Rounds(nodes.select("tx_hash", F.lit(0).alias("depth")))
-    depth = state.current
-    # Nodes whose depth changed in the last round; all nodes start as changed.
-    changed = depth.select(F.col("tx_hash").alias("parent"))
-    for _ in range(max_rounds):
-        cand = (edges.join(changed, "parent", "left_semi")
-                .join(depth.select(F.col("tx_hash").alias("parent"), F.col("depth").alias("_pd")), "parent")
-                .groupBy("tx_hash").agg((F.max("_pd") + 1).alias("_cand")))
-        joined = depth.join(cand, "tx_hash", "left")
+
+    def step(state: DataFrame) -> DataFrame:
+        moved = state.where("changed").select(F.col("tx_hash").alias("parent"), F.col("depth").alias("_pd"))
+        cand = edges.join(moved, "parent").groupBy("tx_hash").agg((F.max("_pd") + 1).alias("_cand"))
         upd = F.col("_cand").isNotNull() & (F.col("_cand") > F.col("depth"))
-        nxt = state.advance(joined.select("tx_hash", F.when(upd, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
-                                          upd.alias("_changed")))
-        n_changed = nxt.where("_changed").count()
-        depth = nxt.select("tx_hash", "depth")
-        if n_changed == 0:
+        return (state.join(cand, "tx_hash", "left")
+                .select("tx_hash", F.when(upd, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
+                        upd.alias("changed")))
+
+    state = _Rounds(nodes.select("tx_hash", F.lit(0).alias("depth"), F.lit(True).alias("changed")),
+                    "ancestry-depth")
+    cur = state.current
+    for _ in range(max_rounds):
+        nxt = cur
+        for _ in range(DEPTH_STEPS_PER_ROUND):
+            nxt = step(nxt)
+        cur = state.advance(nxt, changed=F.sum(F.col("changed").cast("long")))
+        if not state.metrics["changed"]:
             break
-        changed = nxt.where("_changed").select(F.col("tx_hash").alias("parent"))
-    return (nodes.join(depth, "tx_hash").join(parents, "tx_hash", "left")
+    return (nodes.join(cur, "tx_hash").join(parents, "tx_hash", "left")
             .select("tx_hash", "height", F.col("depth").cast("int").alias("depth"),
                     F.coalesce("parents", F.lit(0)).alias("parents")))
 
@@ -97,11 +145,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     which turn every component into a star around its minimum in a
     logarithmic number of rounds.  ``edges`` has ``u, v`` (undirected).
     """
-    state = _Rounds(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
+    state = _Rounds(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "components")
     cur = state.current
     for _ in range(max_rounds):
         nxt = state.advance(_small_star(_large_star(cur)))
-        if nxt.exceptAll(cur).isEmpty() and cur.exceptAll(nxt).isEmpty():
+        if _same_edges(nxt, cur):
             cur = nxt
             break
         cur = nxt
@@ -131,56 +179,64 @@ def common_input_clusters(spends: DataFrame) -> DataFrame:
 def trace_hops(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """Shortest directed distance (0 to ``max_hops``) from any seed: ``(address, hops)``.
 
-    Breadth-first: each round joins the frontier to the edges and drops
-    nodes already reached.  Seeds count only if they are a node of the graph.
+    Breadth-first: each hop joins the frontier to the edges and drops nodes
+    already reached.  Seeds count only if they are a node of the graph.  The
+    few hops form one plan over a staged copy of the edges.
     """
-    e = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    e = _stage(edges.select("src", "dst").distinct(), "trace-edges")
     graph_nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    frontier = seeds.select("node").distinct().join(graph_nodes, "node", "left_semi")
-    state = _Rounds(frontier.select("node", F.lit(0).alias("hops")))
-    reached = state.current
+    reached = seeds.select("node").distinct().join(graph_nodes, "node", "left_semi").select(
+        "node", F.lit(0).alias("hops"))
     frontier = reached.select("node")
     for hop in range(1, max_hops + 1):
         nxt = (e.join(frontier.select(F.col("node").alias("src")), "src")
                .select(F.col("dst").alias("node")).distinct()
                .join(reached.select("node"), "node", "left_anti"))
-        reached = state.advance(reached.unionByName(nxt.select("node", F.lit(hop).alias("hops"))))
-        frontier = reached.where(F.col("hops") == hop).select("node")
+        reached = reached.unionByName(nxt.select("node", F.lit(hop).alias("hops")))
+        frontier = nxt
     return reached.select(F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank: ``(node, rank)``, ranks summing to 1.
 
     ``edges`` has ``src, dst, weight``.  Rank leaving a node is split by edge
     weight; nodes without out-edges spread theirs evenly over all nodes.
-    Iterates until the largest relative change of a rank is below ``tol``.
+    Iterates until the largest relative change of a rank is below ``tol``;
+    the distance to the fixed point is then within about ``tol * d / (1 - d)``.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_wsum"))
-    norm = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    norm = _stage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")),
+                  "pagerank-edges")
     nodes = (e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node")))
              .distinct().join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left")
-             .select("node", F.col("_has_out").isNotNull().alias("has_out"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .select("node", F.col("_has_out").isNotNull().alias("has_out")))
+    nodes = _stage(nodes, "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    state = _Rounds(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    state = _Rounds(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), "pagerank")
     ranks = state.current
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dang"))
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+
+    def step(r: DataFrame) -> DataFrame:
+        dangling = r.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dang"))
+        contrib = (norm.join(r.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        # ``dangling`` is a single row.
         new_rank = ((1.0 - damping) / n
                     + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dang") / n))
-        nxt = state.advance(
-            ranks.join(contrib, "node", "left").crossJoin(F.broadcast(dangling))
-            .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("_old")))
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d")).first()["d"]
-        ranks = nxt.drop("_old")
+        # ``dangling`` is a single row.
+        return (r.select("node", "has_out", "rank").join(contrib, "node", "left")
+                .crossJoin(F.broadcast(dangling))
+                .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("_old")))
+
+    for _ in range(max_rounds):
+        nxt = ranks
+        for _ in range(RANK_STEPS_PER_ROUND):
+            nxt = step(nxt)
+        ranks = state.advance(nxt, drop=("_old",),
+                              delta=F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
+        delta = state.metrics["delta"]
         if delta is not None and delta < tol:
             break
     return ranks.select("node", "rank")
