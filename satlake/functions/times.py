@@ -32,8 +32,12 @@ def seconds_to_timestamp(seconds, time_mode: str = "utc") -> Column:
 
 
 def iso_text(ts) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` text of a zoneless timestamp."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    """``yyyy-MM-ddTHH:mm:ss`` text of a zoneless whole-second timestamp.
+
+    Built from the timestamp's own text: ``date_format`` would shift a time
+    that falls in a daylight-saving gap of the session zone.
+    """
+    return F.replace(_col(ts).cast("string"), F.lit(" "), F.lit("T"))
 
 
 def day_text(ts) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from satlake.functions.times import iso_text
+
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 #: Column layout of each exported table, in file order.
@@ -42,7 +44,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 def _field_text(name: str, dtype: T.DataType):
     c = F.col(name)
     if isinstance(dtype, T.TimestampNTZType):
-        text = F.date_format(c, TIME_FORMAT)
+        text = iso_text(c)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
