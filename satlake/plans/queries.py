@@ -454,6 +454,70 @@ def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(edges).withColumnRenamed("node", "address")
 
 
+
+
+# ---------------------------------------------------------------- streams and incremental merges
+#
+# The stream queries read the block file as a file stream (each Parquet file
+# that lands in the source is a micro-batch) and keep their state and
+# checkpoint in a new folder under the session's checkpoint folder.
+
+
+def _stream_source(data_dir: str) -> str:
+    # A file stream source takes a folder or a glob; this glob matches the one file.
+    return f"{data_dir}/block_lines[.]parquet"
+
+
+def stream_decode_blocks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.stream_decode_blocks(spark, _stream_source(data_dir), work_dir or scratch_path(spark, "stream-decode"))
+
+
+def stream_payment_flows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.stream_payment_flows(spark, _stream_source(data_dir), prior_outputs(spark, data_dir),
+                                   work_dir or scratch_path(spark, "stream-flows"))
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.stream_hourly_volume(spark, _stream_source(data_dir), work_dir or scratch_path(spark, "stream-hourly"))
+
+
+def stream_watchlist_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.stream_watchlist_alerts(spark, _stream_source(data_dir),
+                                      spark.read.parquet(f"{data_dir}/watch_addresses.parquet"),
+                                      work_dir or scratch_path(spark, "stream-alerts"))
+
+
+def stream_address_balances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.stream_address_balances(spark, _stream_source(data_dir), prior_outputs(spark, data_dir),
+                                      work_dir or scratch_path(spark, "stream-balances"))
+
+
+def upsert_ledger_outputs(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          batch_rows: int = 8) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    lines = raw_blocks.read_block_lines(spark, block_file(data_dir))
+    return ls.upsert_ledger_outputs(spark, lines, work_dir or scratch_path(spark, "upsert-outputs"), batch_rows)
+
+
+def incremental_utxo_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           batch_rows: int = 8) -> DataFrame:
+    from satlake.streaming import ledger_stream as ls
+
+    lines = raw_blocks.read_block_lines(spark, block_file(data_dir))
+    return ls.incremental_utxo_merge(spark, lines, prior_outputs(spark, data_dir),
+                                     work_dir or scratch_path(spark, "utxo-merge"), batch_rows)
+
+
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
-
