@@ -83,6 +83,17 @@ def ledger_output_scripts(ledger: DataFrame) -> DataFrame:
                     F.col("o.script").alias("script"), "height", "block_time"))
 
 
+def ledger_output_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger outputs with script, scan label, the transaction's position, height and block time."""
+    from satlake.functions.addresses import scan_address
+
+    return (ledger.select("tx_hash", "tx_index", "height", "block_time",
+                          F.posexplode("outputs").alias("output_index", "o"))
+            .select("tx_hash", "tx_index", "output_index", F.col("o.value").alias("output_value"),
+                    F.col("o.script").alias("script"), scan_address("o.script").alias("output_address"),
+                    "height", "block_time"))
+
+
 def output_creation_times(ledger: DataFrame, prior_outputs: DataFrame, prior_inputs: DataFrame) -> DataFrame:
     """When each history output was created: ``(tx_hash, output_index, created)``.
 

@@ -519,5 +519,44 @@ def incremental_utxo_merge(spark: SparkSession, data_dir: str, work_dir: str | N
                                      work_dir or scratch_path(spark, "utxo-merge"), batch_rows)
 
 
+# ---------------------------------------------------------------- learned and heuristic analyses
+
+
+def change_output_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction, the output guessed to return change to the payer, with the rule used."""
+    from satlake.operators import models
+
+    led = _ledger(spark, data_dir)
+    return models.change_outputs(ledger.ledger_output_rows(led), _resolved(spark, data_dir, led))
+
+
+def address_role_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Addresses grouped by behaviour (k-means on flow and balance features) with a role name."""
+    from satlake.operators import models
+
+    led = _ledger(spark, data_dir)
+    resolved = _resolved(spark, data_dir, led)
+    outs = ledger.ledger_output_rows(led)
+    f = flows.payment_flows(resolved, ledger.ledger_outputs(led), keep=("height",))
+    hist = ledger.output_history(ledger.ledger_outputs(led), prior_outputs(spark, data_dir))
+    utxos = ledger.unspent_outputs(hist, ledger.ledger_inputs(led))
+    return models.address_roles(models.address_features(outs, resolved, f, utxos), k)
+
+
+def fee_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee rate learned from size, counts and SegWit use; predicted for every non-coinbase transaction."""
+    from satlake.operators import models
+
+    led = _ledger(spark, data_dir)
+    return models.fee_rate_model(led, analytics.fee_rates(led, _resolved(spark, data_dir, led)))
+
+
+def flow_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger flow scored for how unusual its amount and payee are for its payer."""
+    from satlake.operators import models
+
+    return models.flow_anomaly_scores(_ledger_flows(spark, data_dir))
+
+
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
