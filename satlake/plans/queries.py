@@ -38,8 +38,10 @@ def _txs(spark: SparkSession, data_dir: str, detail: bool = False, **kw) -> Data
     return tables.transactions(_decoded(spark, data_dir, detail, **kw))
 
 
-def _ledger(spark: SparkSession, data_dir: str, detail: bool = False, **kw) -> DataFrame:
-    return ledger.ledger_transactions(_txs(spark, data_dir, detail, **kw))
+def _ledger(spark: SparkSession, data_dir: str, detail: bool = False, staged: bool = True, **kw) -> DataFrame:
+    """The ledger; ``staged`` writes it once so that every branch of a query reads the same copy."""
+    led = ledger.ledger_transactions(_txs(spark, data_dir, detail, **kw))
+    return jobs.stage(led, "ledger") if staged else led
 
 
 PRIOR_OUTPUTS_SCHEMA = exports.TABLE_SCHEMAS["outputs"]
@@ -64,11 +66,13 @@ def _resolved(spark: SparkSession, data_dir: str, led: DataFrame | None = None)
     return ledger.resolve_with_history(ledger.ledger_inputs(led), hist)
 
 
-def _ledger_flows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("height",)) -> DataFrame:
+def _ledger_flows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("height",),
+                  staged: bool = False) -> DataFrame:
     led = _ledger(spark, data_dir)
     resolved = _resolved(spark, data_dir, led)
     outs = ledger.ledger_outputs(led)
-    return flows.payment_flows(resolved, outs, keep=keep)
+    f = flows.payment_flows(resolved, outs, keep=keep)
+    return jobs.stage(f, "ledger-flows") if staged else f
 
 
 # ---------------------------------------------------------------- raw lines and blocks
@@ -171,7 +175,7 @@ def duplicate_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.block_time_anomalies(_decoded(spark, data_dir))
+    return blocks.block_time_anomalies(jobs.stage(_decoded(spark, data_dir).drop("txs"), "block-headers"))
 
 
 def blocks_in_range(spark: SparkSession, data_dir: str, start: int | None = None, n: int = 5000) -> DataFrame:
@@ -293,11 +297,11 @@ def daily_ledger_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coinbase_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.coinbase_rewards(_ledger(spark, data_dir, detail=True, witness=False))
+    return analytics.coinbase_rewards(_ledger(spark, data_dir, detail=True, witness=False, staged=False))
 
 
 def transaction_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.transaction_sizes(_ledger(spark, data_dir))
+    return tables.transaction_sizes(_ledger(spark, data_dir, staged=False))
 
 
 def fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,24 +315,24 @@ def block_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_signaling_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rbf_signaling_share(_ledger(spark, data_dir))
+    return analytics.rbf_signaling_share(_ledger(spark, data_dir, staged=False))
 
 
 def segwit_share_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.segwit_share_by_block(_ledger(spark, data_dir))
+    return analytics.segwit_share_by_block(_ledger(spark, data_dir, staged=False))
 
 
 def script_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.script_type_mix(ledger.ledger_output_scripts(_ledger(spark, data_dir)))
+    return analytics.script_type_mix(ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False)))
 
 
 def op_return_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.op_return_payloads(ledger.ledger_output_scripts(_ledger(spark, data_dir)))
+    return analytics.op_return_payloads(ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False)))
 
 
 def oversized_witness_items(spark: SparkSession, data_dir: str, min_bytes: int = 10_000) -> DataFrame:
     """Witness items of at least ``min_bytes`` (embedded files and the like), with their first 16 bytes."""
-    led = _ledger(spark, data_dir, detail=False, witness=True)
+    led = _ledger(spark, data_dir, detail=False, witness=True, staged=False)
     items = tables.witness_items(led, "height", "block_time")
     return (items.where(F.col("item_length") >= min_bytes)
             .select("tx_hash", "input_index", "item_index", "item_length", "height", "block_time",
@@ -336,7 +340,7 @@ def oversized_witness_items(spark: SparkSession, data_dir: str, min_bytes: int =
 
 
 def double_spend_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.double_spend_check(ledger.ledger_inputs(_ledger(spark, data_dir)))
+    return analytics.double_spend_check(ledger.ledger_inputs(_ledger(spark, data_dir, staged=False)))
 
 
 def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +351,7 @@ def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_payees_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct paid labels per UTC day (HyperLogLog++, about 1% error)."""
-    outs = ledger.ledger_outputs(_ledger(spark, data_dir))
+    outs = ledger.ledger_outputs(_ledger(spark, data_dir, staged=False))
     return (outs.where(F.col("output_value") > 0)
             .groupBy(F.to_date("block_time").alias("day"))
             .agg(F.approx_count_distinct("output_address", rsd=0.01).alias("payees")))
@@ -355,7 +359,7 @@ def approx_distinct_payees_daily(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive output values per UTC day."""
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
     q = F.percentile_approx("output_value", [0.5, 0.9, 0.99], 10_000)
     return (outs.where(F.col("output_value") > 0)
             .groupBy(F.to_date("block_time").alias("day"))
@@ -410,18 +414,18 @@ def pubkeys_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_output_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
     return watch.output_hits(entries, outs)
 
 
 def watchlist_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
-    return watch.watchlist_flows(entries, _ledger_flows(spark, data_dir))
+    return watch.watchlist_flows(entries, _ledger_flows(spark, data_dir, staged=True))
 
 
 def watched_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = spark.read.parquet(f"{data_dir}/watch_keys.parquet")
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
     return watch.key_activity(keys, outs)
 
 
@@ -555,7 +559,7 @@ def flow_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger flow scored for how unusual its amount and payee are for its payer."""
     from satlake.operators import models
 
-    return models.flow_anomaly_scores(_ledger_flows(spark, data_dir))
+    return models.flow_anomaly_scores(_ledger_flows(spark, data_dir, staged=True))
 
 
 __all__ = [name for name, obj in list(globals().items())
