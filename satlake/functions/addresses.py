@@ -66,8 +66,68 @@ def _ripemd160(data: bytes) -> bytes:
     return h.digest()
 
 
+_B58_CODES = None
+_LIMB_BYTES = 28      # up to 25 input bytes, padded on the left to whole 32-bit limbs
+_B58_DIGITS = 35      # enough digits for any value below 256**25
+_CHUNK = 58 ** 5      # five digits per long-division pass
+
+
+def b58encode_many(values: list) -> list:
+    """Base58 text of many byte strings at once (None stays None).
+
+    Values of up to 25 bytes go through a numpy long division: each row is a
+    number in seven 32-bit limbs, divided by 58**5 seven times, every pass
+    giving five digits for all rows together.  Longer values use
+    :func:`b58encode`.
+    """
+    import numpy as np
+
+    global _B58_CODES
+    if _B58_CODES is None:
+        _B58_CODES = np.frombuffer(B58_ALPHABET.encode(), dtype=np.uint8)
+    out: list = [None] * len(values)
+    rows = [i for i, v in enumerate(values) if v is not None and len(v) <= 25]
+    for i, v in enumerate(values):
+        if v is not None and len(v) > 25:
+            out[i] = b58encode(bytes(v))
+    if not rows:
+        return out
+    n = len(rows)
+    lengths = np.fromiter((len(values[i]) for i in rows), dtype=np.int64, count=n)
+    flat = np.frombuffer(b"".join(bytes(values[i]) for i in rows), dtype=np.uint8)
+    padded = np.zeros((n, _LIMB_BYTES), dtype=np.uint8)
+    if flat.size:
+        row_of = np.repeat(np.arange(n), lengths)
+        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        col_of = _LIMB_BYTES - np.repeat(lengths, lengths) + (np.arange(flat.size) - starts)
+        padded[row_of, col_of] = flat
+    limbs = padded.reshape(n, _LIMB_BYTES // 4, 4).astype(np.uint64)
+    limbs = (limbs[:, :, 0] << np.uint64(24)) | (limbs[:, :, 1] << np.uint64(16)) | \
+        (limbs[:, :, 2] << np.uint64(8)) | limbs[:, :, 3]
+    digits = np.zeros((n, _B58_DIGITS), dtype=np.uint8)
+    chunk = np.uint64(_CHUNK)
+    for p in range(_B58_DIGITS // 5):
+        rem = np.zeros(n, dtype=np.uint64)
+        for j in range(limbs.shape[1]):
+            cur = (rem << np.uint64(32)) | limbs[:, j]
+            limbs[:, j] = cur // chunk
+            rem = cur % chunk
+        for k in range(5):
+            digits[:, _B58_DIGITS - 1 - (p * 5 + k)] = (rem % np.uint64(58)).astype(np.uint8)
+            rem //= np.uint64(58)
+    nonzero = digits != 0
+    first_digit = np.where(nonzero.any(axis=1), nonzero.argmax(axis=1), _B58_DIGITS)
+    nz_bytes = padded != 0
+    first_byte = np.where(nz_bytes.any(axis=1), nz_bytes.argmax(axis=1), _LIMB_BYTES)
+    zeros = np.minimum(first_byte - (_LIMB_BYTES - lengths), lengths)
+    text = _B58_CODES[digits].tobytes().decode("ascii")
+    for r, i in enumerate(rows):
+        out[i] = "1" * int(zeros[r]) + text[r * _B58_DIGITS + int(first_digit[r]):(r + 1) * _B58_DIGITS]
+    return out
+
+
 def _b58encode_series(s: pd.Series) -> pd.Series:
-    return s.map(lambda b: None if b is None else b58encode(bytes(b)))
+    return pd.Series(b58encode_many(s.tolist()), index=s.index, dtype=object)
 
 
 def _b58decode_series(s: pd.Series) -> pd.Series:

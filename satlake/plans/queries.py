@@ -60,18 +60,25 @@ def prior_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRIOR_INPUTS_SCHEMA.fields])
 
 
-def _resolved(spark: SparkSession, data_dir: str, led: DataFrame | None = None) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str, led: DataFrame | None = None,
+              outs: DataFrame | None = None) -> DataFrame:
+    """Ledger inputs resolved against the ledger's outputs and the earlier export."""
     led = led if led is not None else _ledger(spark, data_dir)
-    hist = ledger.output_history(ledger.ledger_outputs(led), prior_outputs(spark, data_dir))
+    outs = outs if outs is not None else ledger.ledger_outputs(led)
+    hist = ledger.output_history(outs, prior_outputs(spark, data_dir))
     return ledger.resolve_with_history(ledger.ledger_inputs(led), hist)
 
 
+def _labelled_outputs(led: DataFrame) -> DataFrame:
+    """Ledger outputs with their labels, written once for queries that read them twice."""
+    return jobs.stage(ledger.ledger_outputs(led), "ledger-outputs")
+
+
 def _ledger_flows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("height",),
                   staged: bool = False) -> DataFrame:
     led = _ledger(spark, data_dir)
-    resolved = _resolved(spark, data_dir, led)
-    outs = ledger.ledger_outputs(led)
-    f = flows.payment_flows(resolved, outs, keep=keep)
+    outs = _labelled_outputs(led)
+    f = flows.payment_flows(_resolved(spark, data_dir, led, outs), outs, keep=keep)
     return jobs.stage(f, "ledger-flows") if staged else f
 
 
@@ -288,7 +295,8 @@ def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     led = _ledger(spark, data_dir)
-    return analytics.address_activity(ledger.ledger_outputs(led), _resolved(spark, data_dir, led))
+    outs = _labelled_outputs(led)
+    return analytics.address_activity(outs, _resolved(spark, data_dir, led, outs))
 
 
 def daily_ledger_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,9 +397,7 @@ def flow_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed
     transaction, input and output positions) falls below ``fraction``, so the
     choice does not depend on partitioning or row order.
     """
-    led = _ledger(spark, data_dir)
-    f = flows.payment_flows(_resolved(spark, data_dir, led), ledger.ledger_outputs(led),
-                            keep=("height", "input_index", "output_index"))
+    f = _ledger_flows(spark, data_dir, keep=("height", "input_index", "output_index"))
     u = F.xxhash64(F.lit(seed), "tx_hash", "input_index", "output_index").bitwiseAND(
         F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return f.where(u < fraction).select("payer_address", "payee_address", "value", "tx_hash", "height", "time")
@@ -531,7 +537,9 @@ def change_output_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     from satlake.operators import models
 
     led = _ledger(spark, data_dir)
-    return models.change_outputs(ledger.ledger_output_rows(led), _resolved(spark, data_dir, led))
+    rows = jobs.stage(ledger.ledger_output_rows(led), "ledger-output-rows")
+    labelled = rows.select("tx_hash", "output_index", "output_value", "output_address", "height", "block_time")
+    return models.change_outputs(rows, _resolved(spark, data_dir, led, labelled))
 
 
 def address_role_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -539,12 +547,13 @@ def address_role_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     from satlake.operators import models
 
     led = _ledger(spark, data_dir)
-    resolved = _resolved(spark, data_dir, led)
-    outs = ledger.ledger_output_rows(led)
-    f = flows.payment_flows(resolved, ledger.ledger_outputs(led), keep=("height",))
-    hist = ledger.output_history(ledger.ledger_outputs(led), prior_outputs(spark, data_dir))
+    rows = jobs.stage(ledger.ledger_output_rows(led), "ledger-output-rows")
+    labelled = rows.select("tx_hash", "output_index", "output_value", "output_address", "height", "block_time")
+    resolved = jobs.stage(_resolved(spark, data_dir, led, labelled), "resolved-inputs")
+    f = flows.payment_flows(resolved, labelled, keep=("height",))
+    hist = ledger.output_history(labelled, prior_outputs(spark, data_dir))
     utxos = ledger.unspent_outputs(hist, ledger.ledger_inputs(led))
-    return models.address_roles(models.address_features(outs, resolved, f, utxos), k)
+    return models.address_roles(models.address_features(rows, resolved, f, utxos), k)
 
 
 def fee_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,12 @@ def test_ripemd_fallback_matches_hashlib():
     for n in (0, 3, 55, 56, 64, 119, 1000):
         data = os.urandom(n)
         assert ripemd160(data) == hashlib.new("ripemd160", data).digest()
+
+
+def test_vectorized_base58_matches_the_plain_one():
+    import random
+
+    rng = random.Random(9)
+    values = [None, b"", b"\x00", b"\x00" * 25, b"\xff" * 25, b"\x00\x00\x01", os.urandom(30)]
+    values += [b"\x00" * rng.randrange(0, 4) + os.urandom(rng.randrange(0, 23)) for _ in range(3000)]
+    assert A.b58encode_many(values) == [None if v is None else A.b58encode(v) for v in values]
