@@ -78,12 +78,12 @@ def _delete_path(spark, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-#: Steps chained into one saved round.  A step refers to the previous
-#: state twice, so a round's plan holds up to 2**steps copies of a step
-#: (exchange reuse computes each once); a few steps save jobs without making
-#: plans slow to analyse.
+#: Steps chained into one saved round.  A depth step refers to the previous
+#: state twice, so its rounds hold up to 2**steps copies of a step (exchange
+#: reuse computes each once); a PageRank step refers to it once, so many
+#: steps chain at linear plan size.
 DEPTH_STEPS_PER_ROUND = 2
-RANK_STEPS_PER_ROUND = 3
+RANK_STEPS_PER_ROUND = 8
 
 
 def ancestry_depth(txs: DataFrame, inputs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
@@ -197,46 +197,49 @@ def trace_hops(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFra
     return reached.select(F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 100) -> DataFrame:
     """Weighted PageRank: ``(node, rank)``, ranks summing to 1.
 
     ``edges`` has ``src, dst, weight``.  Rank leaving a node is split by edge
     weight; nodes without out-edges spread theirs evenly over all nodes.
-    Iterates until the largest relative change of a rank is below ``tol``;
-    the distance to the fixed point is then within about ``tol * d / (1 - d)``.
+
+    With that even spread, the ranks are the normalized fixed point of the
+    simpler iteration ``y = 1/N + d * M y`` that lets the rank of nodes without
+    out-edges leak away: both fixed points solve the same linear system up to
+    one scalar factor.  Each step then reads the previous vector only once, so
+    ``RANK_STEPS_PER_ROUND`` steps chain into one plan; rounds are saved until
+    the largest relative change over a round is below ``tol`` (the remaining
+    distance to the fixed point is then about ``tol`` as well), and a single
+    sum normalizes the result.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_wsum"))
     norm = _stage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")),
                   "pagerank-edges")
-    nodes = (e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node")))
-             .distinct().join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left")
-             .select("node", F.col("_has_out").isNotNull().alias("has_out")))
-    nodes = _stage(nodes, "pagerank-nodes")
+    nodes = _stage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
+                   "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    state = _Rounds(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), "pagerank")
-    ranks = state.current
-
-    def step(r: DataFrame) -> DataFrame:
-        dangling = r.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dang"))
-        contrib = (norm.join(r.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new_rank = ((1.0 - damping) / n
-                    + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dang") / n))
-        # ``dangling`` is a single row.
-        return (r.select("node", "has_out", "rank").join(contrib, "node", "left")
-                .crossJoin(F.broadcast(dangling))
-                .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("_old")))
 
+    def step(y: DataFrame) -> DataFrame:
+        contrib = (norm.join(y.select(F.col("node").alias("src"), "y"), "src")
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("_in")))
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(1.0 / n) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
+
+    state = _Rounds(nodes.select("node", F.lit(1.0 / n).alias("y")), "pagerank")
+    cur = state.current
     for _ in range(max_rounds):
-        nxt = ranks
+        nxt = cur
         for _ in range(RANK_STEPS_PER_ROUND):
             nxt = step(nxt)
-        ranks = state.advance(nxt, drop=("_old",),
-                              delta=F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
-        delta = state.metrics["delta"]
-        if delta is not None and delta < tol:
+        prev = cur
+        cur = state.advance(nxt)
+        delta = (cur.join(prev.select("node", F.col("y").alias("_old")), "node")
+                 .agg(F.max(F.abs(F.col("y") - F.col("_old")) / F.col("y")).alias("d")).first()["d"])
+        if delta is None or delta < tol:
             break
-    return ranks.select("node", "rank")
+    # ``total`` is a single row.
+    total = cur.agg(F.sum("y").alias("_total"))
+    return cur.crossJoin(F.broadcast(total)).select("node", (F.col("y") / F.col("_total")).alias("rank"))

@@ -44,12 +44,3 @@ def odd_dir(data_root):
 def tmp_folder():
     return tempfile.mkdtemp(prefix="satlake-test-")
 
-
-def write_lines(folder: str, lines: list[str], name: str = "block_lines.parquet") -> str:
-    """Write text lines as a one-file Parquet table with a ``line`` column, in order."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    path = os.path.join(folder, name)
-    pq.write_table(pa.table({"line": pa.array(lines, pa.string())}), path)
-    return path

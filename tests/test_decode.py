@@ -3,8 +3,7 @@
 import random
 
 import pytest
-from blockgen import Tx, TxIn, TxOut, block, coinbase, line, p2pkh
-from conftest import write_lines
+from blockgen import Tx, TxIn, TxOut, block, coinbase, line, p2pkh, write_lines
 from pyspark.sql import functions as F
 
 from satlake.operators import blocks, tables

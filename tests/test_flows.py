@@ -2,8 +2,7 @@
 
 import random
 
-from blockgen import Tx, TxIn, TxOut, block, line, p2pkh
-from conftest import write_lines
+from blockgen import Tx, TxIn, TxOut, block, line, p2pkh, write_lines
 from pyspark.sql import functions as F
 
 from satlake.functions.addresses import b58encode
