@@ -135,20 +135,24 @@ def block_documents(decoded: DataFrame) -> DataFrame:
     Scripts and witness items are lower-case hex; the document is built from
     the block's own row, so there is no grouping or join.
     """
-    def tx_doc(t):
+    def input_doc(i):
         return F.struct(
-        t["tx_hash"].alias("hash"), t["version"].alias("version"), t["is_segwit"].alias("flag"),
-        F.size(t["inputs"]).alias("tx_in_cnt"), F.size(t["outputs"]).alias("tx_out_cnt"),
-        t["lock_time"].alias("lock_time"),
-        F.transform(t["inputs"], lambda i: F.struct(
             F.struct(i["prev_tx_hash"].alias("hash"), i["prev_output_index"].alias("index")).alias("prev_out"),
             F.length(i["script_sig"]).alias("script_len"), _hex(i["script_sig"]).alias("sig_script"),
-            i["sequence"].alias("sequence"),
-            F.transform(i["witness"], lambda w: _hex(w)).alias("witness"))).alias("inputs"),
-        F.transform(t["outputs"], lambda o: F.struct(
-            o["value"].alias("value"), F.length(o["script"]).alias("pk_script_len"),
-            _hex(o["script"]).alias("pk_script"))).alias("outputs"),
-    )
+            i["sequence"].alias("sequence"), F.transform(i["witness"], _hex).alias("witness"))
+
+    def output_doc(o):
+        return F.struct(o["value"].alias("value"), F.length(o["script"]).alias("pk_script_len"),
+                        _hex(o["script"]).alias("pk_script"))
+
+    def tx_doc(t):
+        return F.struct(
+            t["tx_hash"].alias("hash"), t["version"].alias("version"), t["is_segwit"].alias("flag"),
+            F.size(t["inputs"]).alias("tx_in_cnt"), F.size(t["outputs"]).alias("tx_out_cnt"),
+            t["lock_time"].alias("lock_time"),
+            F.transform(t["inputs"], input_doc).alias("inputs"),
+            F.transform(t["outputs"], output_doc).alias("outputs"))
+
     doc = F.struct(
         F.col("block_hash").alias("hash"),
         F.struct(F.col("version").alias("version"), F.col("prev_hash").alias("prev_block"),
