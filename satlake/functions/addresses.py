@@ -264,3 +264,37 @@ def template_address(script, kind) -> Column:
     vh = template_version_hash(script, kind)
     ver = F.unhex(F.lpad(F.hex(vh["version"]), 2, "0"))
     return base58check(vh["hash160"], ver)
+
+
+# ---------------------------------------------------------------- table-level forms
+
+
+def with_script_address(df, col: str = "script", address_mode: str = "scan", out: str = "address"):
+    """Add an address column for a locking-script column.
+
+    ``scan`` is the label of the original export format (never null);
+    ``template`` is the correct Base58 address of p2pkh, p2sh and p2pk
+    scripts and null otherwise.
+    """
+    if address_mode == "scan":
+        return df.withColumn(out, scan_address(col))
+    if address_mode == "template":
+        return df.withColumn(out, template_address(col, script_type(col)))
+    raise ValueError(f"unknown address_mode {address_mode!r}")
+
+
+def hash160_to_addresses(df, col: str = "hash160", version: int = VERSION_P2PKH, out: str = "address"):
+    """Add the Base58Check address of a 20-byte hash column (binary)."""
+    return df.withColumn(out, base58check(col, version))
+
+
+def pubkeys_to_addresses(df, col: str = "public_key", version: int = VERSION_P2PKH):
+    """Add ``hash160`` (RIPEMD-160 of SHA-256, binary) and ``address`` for a public-key column."""
+    return (df.withColumn("hash160", hash160(col))
+            .withColumn("address", base58check("hash160", version)))
+
+
+def addresses_to_hash160(df, col: str = "address"):
+    """Add ``version`` and ``hash160`` (binary) decoded from an address column; null when invalid."""
+    d = decode_base58check(col)
+    return df.withColumn("version", d["version"]).withColumn("hash160", d["hash160"])

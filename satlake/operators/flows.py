@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def nonzero_outputs(outs: DataFrame) -> DataFrame:
+    """Outputs that carry value (zero-value data outputs dropped), all columns kept."""
+    return outs.where(F.col("output_value") != 0)
+
+
 def payment_flows(inputs: DataFrame, outs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair every input with every positive output of the same transaction.
 

@@ -35,6 +35,11 @@ NESTED_TX_COLUMNS = ["height", "block_time_seconds", "tx_index", "tx_hash", "ver
                      "lock_time", "inputs", "outputs"]
 
 
+def decode_transactions(decoded: DataFrame, time_mode: str = "utc") -> DataFrame:
+    """Nested transaction rows with inputs, outputs and witnesses, in the documented column order."""
+    return transactions(decoded, time_mode).select(*NESTED_TX_COLUMNS)
+
+
 def transaction_ids(txs: DataFrame) -> DataFrame:
     """``(height, tx_index, tx_hash)`` of every transaction."""
     return txs.select("height", "tx_index", "tx_hash")

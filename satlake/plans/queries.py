@@ -100,7 +100,7 @@ def block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _txs(spark, data_dir, detail=True).select(*tables.NESTED_TX_COLUMNS)
+    return tables.decode_transactions(_decoded(spark, data_dir, detail=True))
 
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def flows_from_exports(spark: SparkSession, data_dir: str, dst: str | None = Non
 
 
 def nonzero_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prior_outputs(spark, data_dir).where(F.col("output_value") != 0)
+    return flows.nonzero_outputs(prior_outputs(spark, data_dir))
 
 
 def input_totals(spark: SparkSession, data_dir: str) -> DataFrame:

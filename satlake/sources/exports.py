@@ -138,7 +138,7 @@ def spread_evenly(df: DataFrame, files: int) -> DataFrame:
             .drop("target", "key", "_idx"))
 
 
-def compact_text(spark: SparkSession, src: str, dst: str, files: int = 1) -> DataFrame:
+def compact_csv(spark: SparkSession, src: str, dst: str, files: int = 1) -> DataFrame:
     """Merge the text part files under ``src`` into exactly ``files`` files at ``dst``.
 
     Lines that are empty or consist only of spaces are dropped; no other line
