@@ -214,7 +214,7 @@ def export_outputs_csv(spark: SparkSession, data_dir: str, dst: str | None = Non
     return spark.read.text(dst).withColumnRenamed("value", "line")
 
 
-# ---------------------------------------------------------------- the two original jobs
+# ---------------------------------------------------------------- the decode and flow jobs
 
 
 def decode_and_resolve(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
