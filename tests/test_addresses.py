@@ -81,3 +81,15 @@ def test_vectorized_base58_matches_the_plain_one():
     values = [None, b"", b"\x00", b"\x00" * 25, b"\xff" * 25, b"\x00\x00\x01", os.urandom(30)]
     values += [b"\x00" * rng.randrange(0, 4) + os.urandom(rng.randrange(0, 23)) for _ in range(3000)]
     assert A.b58encode_many(values) == [None if v is None else A.b58encode(v) for v in values]
+
+
+def test_key_scripts_push_forms(spark):
+    from satlake.operators.watch import key_scripts
+
+    keys = spark.createDataFrame([(1, b"\x02" * 33), (2, b"\x04" * 80), (3, b"\x05" * 300), (4, b""), (5, None)],
+                                 "key_id long, public_key binary")
+    got = {(r.key_id, r.script_type): bytes(r.script) for r in key_scripts(keys).collect()}
+    assert got[(1, "p2pk")] == b"\x21" + b"\x02" * 33 + b"\xac"
+    assert got[(2, "p2pk")] == b"\x4c\x50" + b"\x04" * 80 + b"\xac"
+    assert got[(3, "p2pk")] == b"\x4d\x2c\x01" + b"\x05" * 300 + b"\xac"
+    assert {k for k, _ in got} == {1, 2, 3}
