@@ -4,8 +4,8 @@ For a transaction with resolved inputs ``i`` and outputs ``o`` (value > 0),
 every pair gives ``value = i x o / S`` where ``S`` is the sum of its resolved
 input values.  Pairs are produced by a join on ``tx_hash`` so they stream
 through the join rather than being built in one list; the input total is a
-window over the same partitioning, so the window and the join share one
-exchange.  Products are taken in doubles: valid amounts are below 2^53, and the
+grouped sum joined back on the same key, so both joins share the inputs'
+partitioning.  Products are taken in doubles: valid amounts are below 2^53, and the
 product of two 50-coin amounts would overflow a long.
 """
 
@@ -33,10 +33,14 @@ def payment_flows(inputs: DataFrame, outs: DataFrame, keep: tuple[str, ...] = ()
     """
     out_keep = ("output_index",) if "output_index" in keep else ()
     keep = tuple(k for k in keep if k != "output_index")
-    ins = inputs.where(F.col("input_value").isNotNull())
-    total = F.sum("input_value").over(Window.partitionBy("tx_hash"))
-    ins = ins.select("tx_hash", "input_value", "input_address", "time", *keep, total.alias("_total"))
-    ins = ins.where(F.col("_total") != 0)
+    ins = inputs.where(F.col("input_value").isNotNull()).select(
+        "tx_hash", "input_value", "input_address", "time", *keep)
+    # A grouped sum, not a window: it is combined map-side, and the join below
+    # can be split by adaptive skew handling, so one huge transaction never
+    # has to sit in a single task.
+    totals = (ins.groupBy("tx_hash").agg(F.sum("input_value").alias("_total"))
+              .where(F.col("_total") != 0))
+    ins = ins.join(totals, "tx_hash")
     pos = outs.where(F.col("output_value") > 0).select("tx_hash", "output_value", "output_address", *out_keep)
     pairs = ins.join(pos, "tx_hash")
     value = (F.col("input_value").cast("double") * F.col("output_value").cast("double")
