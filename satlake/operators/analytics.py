@@ -111,8 +111,10 @@ def coinbase_rewards(ledger: DataFrame) -> DataFrame:
     pairs = F.regexp_extract_all(F.hex(script), F.lit("(..)"), 1)
     first = F.array_position(pairs, "2F")
     last = F.size(pairs) - F.array_position(F.reverse(pairs), "2F") + 1
-    tag = F.when((first > 0) & (last > first),
-                 F.decode(F.substring(script, first.cast("int"), (last - first + 1).cast("int")), "US-ASCII"))
+    raw_tag = F.substring(script, first.cast("int"), (last - first + 1).cast("int"))
+    # Read as ASCII; a byte above 0x7f becomes the replacement character U+FFFD.
+    ascii_tag = F.regexp_replace(F.decode(raw_tag, "ISO-8859-1"), "[\\x{80}-\\x{FF}]", "\ufffd")
+    tag = F.when((first > 0) & (last > first), ascii_tag)
     return cb.select(
         "height", "block_time", output_total().alias("reward"),
         F.when(F.size(first_paid) > 0, scan_address(first_paid[0]["script"])).alias("payout_address"),

@@ -213,11 +213,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     sum normalizes the result.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
+    # Every address of an edge is a node; an edge of weight 0 carries no rank,
+    # so a node whose edges all weigh 0 counts as having no out-edges.
+    nodes = _stage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
+                   "pagerank-nodes")
+    e = e.where(F.col("w") > 0)
     out_w = e.groupBy("src").agg(F.sum("w").alias("_wsum"))
     norm = _stage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")),
                   "pagerank-edges")
-    nodes = _stage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
-                   "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))

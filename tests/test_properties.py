@@ -90,3 +90,38 @@ def test_line_order_does_not_change_the_ledger(spark, tmp_folder):
         return sorted((r.tx_hash, r.height) for r in led.collect())
 
     assert ledger_rows(lines, "a.parquet") == ledger_rows(shuffled, "b.parquet")
+
+
+def test_coinbase_tag_with_non_ascii_bytes(spark, tmp_folder):
+    from blockgen import coinbase
+
+    from satlake.operators import analytics, blocks, ledger, tables
+
+    # Made-up coinbase script: a pool tag with UTF-8 bytes between the slashes.
+    cb = coinbase(b"\x03\x01\x02\x03/Mined by \xe2\x9c\x93/\x00\xff")
+    path = write_lines(tmp_folder, [line(7, block([cb]))], "tag.parquet")
+    led = ledger.ledger_transactions(tables.transactions(blocks.decoded_block_file(spark, path, detail=True)))
+    tag = analytics.coinbase_rewards(led).collect()[0].tag
+    assert tag == "/Mined by ���/"
+
+
+def test_pagerank_with_zero_weight_edges(spark):
+    import numpy as np
+
+    from satlake.operators.graph import pagerank
+
+    edges = spark.createDataFrame([("a", "b", 0.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "d", 3.0), ("e", "a", 0.0)],
+                                  "src string, dst string, weight double")
+    got = {r.node: r.rank for r in pagerank(edges).collect()}
+    names = ["a", "b", "c", "d", "e"]
+    w = np.zeros((5, 5))
+    for s, d, x in [("b", "c", 2.0), ("c", "a", 1.0), ("c", "d", 3.0)]:
+        w[names.index(s), names.index(d)] = x
+    out = w.sum(axis=1)
+    r = np.full(5, 0.2)
+    for _ in range(2000):
+        contrib = (r[out > 0, None] * (w[out > 0] / out[out > 0, None])).sum(axis=0)
+        r = 0.15 / 5 + 0.85 * (contrib + r[out == 0].sum() / 5)
+    assert set(got) == set(names)
+    for i, n in enumerate(names):
+        assert abs(got[n] - r[i]) <= 1e-4 * r[i]
