@@ -512,21 +512,31 @@ def stream_address_balances(spark: SparkSession, data_dir: str, work_dir: str |
                                       work_dir or scratch_path(spark, "stream-balances"))
 
 
-def upsert_ledger_outputs(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          batch_rows: int = 8) -> DataFrame:
+def _line_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+    """The block file cut into ``batches`` runs of consecutive lines."""
     from satlake.streaming import ledger_stream as ls
 
     lines = raw_blocks.read_block_lines(spark, block_file(data_dir))
-    return ls.upsert_ledger_outputs(spark, lines, work_dir or scratch_path(spark, "upsert-outputs"), batch_rows)
+    total = lines.agg(F.max("line_no").alias("m")).first()["m"] or 0
+    return ls.line_range_batches(lines, max(1, -(-int(total) // batches)))
+
+
+def upsert_ledger_outputs(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          batches: int = 8) -> DataFrame:
+    """Merge the block file, in ``batches`` runs of consecutive lines, into a keyed outputs table."""
+    from satlake.streaming import ledger_stream as ls
+
+    return ls.upsert_ledger_outputs(spark, _line_batches(spark, data_dir, batches),
+                                    work_dir or scratch_path(spark, "upsert-outputs"))
 
 
 def incremental_utxo_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           batch_rows: int = 8) -> DataFrame:
+                           batches: int = 8) -> DataFrame:
+    """Keep an unspent-output table current over ``batches`` runs of block lines."""
     from satlake.streaming import ledger_stream as ls
 
-    lines = raw_blocks.read_block_lines(spark, block_file(data_dir))
-    return ls.incremental_utxo_merge(spark, lines, prior_outputs(spark, data_dir),
-                                     work_dir or scratch_path(spark, "utxo-merge"), batch_rows)
+    return ls.incremental_utxo_merge(spark, _line_batches(spark, data_dir, batches), prior_outputs(spark, data_dir),
+                                     work_dir or scratch_path(spark, "utxo-merge"))
 
 
 # ---------------------------------------------------------------- learned and heuristic analyses

@@ -96,16 +96,25 @@ def test_stream_transactions_hours_and_alerts(spark, odd, source, tmp_path):
     assert quarantined.count() == q.block_line_quarantine(spark, odd).count()
 
 
-@pytest.mark.parametrize("batch_rows", [1, 5])
-def test_incremental_merges_match_batch(spark, odd, tmp_path, batch_rows):
+@pytest.mark.parametrize("batches", [3, 14])
+def test_incremental_merges_match_batch(spark, odd, tmp_path, batches):
     work = str(tmp_path / "upsert")
-    first = q.upsert_ledger_outputs(spark, odd, work, batch_rows)
+    first = q.upsert_ledger_outputs(spark, odd, work, batches)
     cols = ["tx_hash", "output_index", "output_value", "output_address", "height", "block_time"]
     from satlake.operators import ledger
     exp = ledger.ledger_outputs(q._ledger(spark, odd))
     assert spark_bag(first, cols) == spark_bag(exp, cols)
     # A second run resumes after the last committed batch and leaves the table unchanged.
-    assert spark_bag(q.upsert_ledger_outputs(spark, odd, work, batch_rows), cols) == spark_bag(exp, cols)
-    utxo = q.incremental_utxo_merge(spark, odd, str(tmp_path / "utxo"), batch_rows)
+    assert spark_bag(q.upsert_ledger_outputs(spark, odd, work, batches), cols) == spark_bag(exp, cols)
+    utxo = q.incremental_utxo_merge(spark, odd, str(tmp_path / "utxo"), batches)
+    cols = ["tx_hash", "output_index", "output_value", "output_address", "source"]
+    assert spark_bag(utxo, cols) == spark_bag(q.utxo_set(spark, odd), cols)
+
+
+def test_merges_over_path_batches(spark, odd, source, tmp_path):
+    staged, _ = source
+    paths = _split_lines(odd, staged, 4, reverse=True)
+    utxo = ls.incremental_utxo_merge(spark, ls.path_batches(spark, paths), q.prior_outputs(spark, odd),
+                                     str(tmp_path / "utxo"))
     cols = ["tx_hash", "output_index", "output_value", "output_address", "source"]
     assert spark_bag(utxo, cols) == spark_bag(q.utxo_set(spark, odd), cols)
