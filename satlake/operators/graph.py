@@ -233,14 +233,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
 
     state = _Rounds(nodes.select("node", F.lit(1.0 / n).alias("y")), "pagerank")
     cur = state.current
+    prev_total = 1.0
     for _ in range(max_rounds):
         nxt = cur
         for _ in range(RANK_STEPS_PER_ROUND):
             nxt = step(nxt)
         prev = cur
-        cur = state.advance(nxt)
+        cur = state.advance(nxt, total=F.sum("y"))
+        total = state.metrics["total"]
+        # Change of the normalized ranks: what the result is judged by.
         delta = (cur.join(prev.select("node", F.col("y").alias("_old")), "node")
-                 .agg(F.max(F.abs(F.col("y") - F.col("_old")) / F.col("y")).alias("d")).first()["d"])
+                 .agg(F.max(F.abs(F.col("y") / total - F.col("_old") / prev_total) / (F.col("y") / total))
+                      .alias("d")).first()["d"])
+        prev_total = total
         if delta is None or delta < tol:
             break
     # ``total`` is a single row.
