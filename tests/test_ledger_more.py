@@ -275,3 +275,36 @@ def test_hash160_and_block_checks(spark, folder, model):
         lines[t.height].add((t.line_no, t.block_hash))
     exp = [(h, len(v), len({b for _, b in v}), len({b for _, b in v}) == 1) for h, v in lines.items() if len(v) >= 2]
     assert dup == bag(exp)
+
+
+def test_headers_from_raw_bytes_and_flat_tables(spark, folder, model):
+    import hashlib
+    import struct
+
+    import pyarrow.parquet as pq
+
+    lines = pq.read_table(q.block_file(folder)).column("line").to_pylist()
+    bad = {r.line_no for r in q.block_line_quarantine(spark, folder).collect()}
+    exp = []
+    for no, text in enumerate(lines, start=1):
+        if not text.strip() or no in bad:
+            continue
+        height, hexpart = text.split(" ", 1)
+        raw = bytes.fromhex(hexpart)
+        version, = struct.unpack_from("<I", raw, 0)
+        t, bits, nonce = struct.unpack_from("<III", raw, 68)
+        digest = hashlib.sha256(hashlib.sha256(raw[:80]).digest()).digest()[::-1].hex()
+        exp.append((int(height), digest, version, raw[4:36][::-1].hex(), raw[36:68][::-1].hex(), t, bits, nonce))
+    got = spark_bag(q.block_headers(spark, folder),
+                    ["height", "block_hash", "version", "prev_hash", "merkle_root", "time_seconds", "bits", "nonce"])
+    assert got == bag(exp)
+
+    got = spark_bag(q.input_scripts(spark, folder), ["tx_hash", "input_index", "script_length", "script_sig", "sequence"])
+    assert got == bag((t.tx_hash, i, len(x.script_sig), bytes(x.script_sig), x.sequence)
+                      for t in model.all_txs for i, x in enumerate(t.inputs))
+    got = spark_bag(q.witness_items(spark, folder), ["tx_hash", "input_index", "item_index", "item_length", "item"])
+    assert got == bag((t.tx_hash, i, j, len(w), bytes(w)) for t in model.all_txs if t.is_segwit
+                      for i, x in enumerate(t.inputs) for j, w in enumerate(x.witness))
+    got = spark_bag(q.transaction_sizes(spark, folder), ["tx_hash", "total_size", "stripped_size", "weight", "vsize"])
+    assert got == bag((t.tx_hash, t.total_size, t.stripped_size, 3 * t.stripped_size + t.total_size,
+                       math.ceil((3 * t.stripped_size + t.total_size) / 4)) for t in model.ledger)
