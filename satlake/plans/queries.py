@@ -581,5 +581,7 @@ def flow_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.flow_anomaly_scores(_ledger_flows(spark, data_dir, staged=True))
 
 
+#: The named queries (helpers that are not queries are left out).
 __all__ = [name for name, obj in list(globals().items())
-           if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
+           if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__
+           and name not in ("block_file", "prior_outputs", "prior_inputs")]
