@@ -13,8 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Raw blocks are megabytes each: keep Arrow batches to the decoder small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # Raw blocks are megabytes each: Arrow batches to the decoder are capped by
+    # bytes, so the small per-row helpers keep the default row count per batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Parquet row batches of block lines hold whole blocks; keep them short.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
