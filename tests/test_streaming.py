@@ -118,3 +118,28 @@ def test_merges_over_path_batches(spark, odd, source, tmp_path):
                                      str(tmp_path / "utxo"))
     cols = ["tx_hash", "output_index", "output_value", "output_address", "source"]
     assert spark_bag(utxo, cols) == spark_bag(q.utxo_set(spark, odd), cols)
+
+
+def test_lower_copy_arriving_late_moves_the_transaction(spark, tmp_path):
+    from blockgen import Tx, TxIn, TxOut, block, coinbase, line
+
+    # Made-up blocks: the same payment appears at height 20 (delivered first)
+    # and again at height 5 (delivered later), three hours earlier.
+    pay = Tx([TxIn("ab" * 32, 0)], [TxOut(70, b"\x51")])
+    late_block = line(20, block([coinbase(b"\x14"), pay], time=1_600_010_800))
+    early_block = line(5, block([coinbase(b"\x05"), pay], time=1_600_000_000))
+    src = tmp_path / "src"
+    src.mkdir()
+    work = str(tmp_path / "hours")
+    work_tx = str(tmp_path / "txs")
+    pq.write_table(pa.table({"line": [late_block]}), str(src / "part-000.parquet"))
+    ls.stream_hourly_volume(spark, str(src), work)
+    ls.stream_decode_blocks(spark, str(src), work_tx)
+    pq.write_table(pa.table({"line": [early_block]}), str(src / "part-001.parquet"))
+    hours = {str(r.hour_start): (r.transactions, r.output_value)
+             for r in ls.stream_hourly_volume(spark, str(src), work).collect()}
+    # 1_600_000_000 is 2020-09-13 12:26:40 UTC; 1_600_010_800 is three hours later.
+    assert hours == {"2020-09-13 12:00:00": (2, 5000000070), "2020-09-13 15:00:00": (1, 5000000000)}
+    txs = {r.tx_hash: str(r.time) for r in ls.stream_decode_blocks(spark, str(src), work_tx).collect()}
+    assert txs[pay.txid()] == "2020-09-13 12:26:40"
+    assert len(txs) == 3
