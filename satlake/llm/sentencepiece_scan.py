@@ -33,6 +33,9 @@ BLOCK_CHUNKS = 1 << 8
 SPACE = "▁"
 #: Stands for a space mark that the text itself contains; no valid text has a lone surrogate.
 _LITERAL = "\ud800"
+#: Words whose ids a worker remembers, about 200 bytes each.
+CACHED_WORDS = 1 << 18
+_WORD = re.compile(f"{_LITERAL}|{SPACE}*[^{SPACE}{_LITERAL}]+|{SPACE}+")
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _START = [("", 0)]
 
@@ -53,7 +56,7 @@ class PieceModel:
         if not all(map(self.model.is_byte, byte_ids)) or any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model needs a piece for every byte, and no piece with a space inside")
         self.bytes |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.literal = [byte_ids[b] for b in SPACE.encode()]
+        self.words = {_LITERAL: np.array([byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()}
         self.fitting: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -69,16 +72,22 @@ class PieceModel:
     def __reduce__(self):
         return PieceModel, (self.serialized,)
 
-    def encode(self, marked: str) -> list[int]:
-        """The ids of a text in which :func:`marks` has replaced the spaces."""
-        if _LITERAL not in marked:
-            return self.model.encode(marked)
-        first, *rest = (self.model.encode(part) for part in marked.split(_LITERAL))
-        return first + [i for part in rest for i in self.literal + part]
+    def encode(self, marked: str) -> np.ndarray:
+        """The ids of a text in which :func:`marks` has replaced the spaces.
 
-    def decode(self, ids: list[int]) -> str:
+        No piece reaches into the next word, so each distinct word is encoded once and kept for later texts.
+        """
+        words = _WORD.findall(marked)
+        if new := [word for word in set(words) if word not in self.words]:
+            if len(self.words) > CACHED_WORDS:
+                self.words = {_LITERAL: self.words[_LITERAL]}
+                new = list(set(words) - {_LITERAL})
+            self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.model.encode(new))))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
     def fits(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``; an empty ``left`` asks for ``right`` as a piece of its own."""
@@ -86,7 +95,8 @@ class PieceModel:
             if len(self.fitting) > 1 << 20:
                 self.fitting.clear()
             if left:
-                known = self.encode(left + right) == self.encode(left) + self.encode(right)
+                apart = b"".join(self.encode(part).tobytes() for part in (left, right))
+                known = self.encode(left + right).tobytes() == apart
             else:
                 known = len(right) == 1 or len(self.encode(right)) == 1
             self.fitting[left, right] = known
@@ -162,6 +172,13 @@ def boundary_states(matrices: list[np.ndarray], entry: int, leave: int) -> list[
     return states[::-1]
 
 
+def _ids_column(rows: list[np.ndarray | None]) -> pa.Array:
+    ends = np.cumsum([0] + [0 if ids is None else len(ids) for ids in rows])
+    flat = np.concatenate([np.zeros(0, np.int32), *(ids for ids in rows if ids is not None)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()),
+                                    mask=pa.array([ids is None for ids in rows], pa.bool_()))
+
+
 def _encoder(model):
     """A function for ``mapInArrow``: encode whole texts, or chunks between the pieces found to cover their cuts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +194,7 @@ def _encoder(model):
                 end.append(first + len(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("chunk"), pa.array(begin, pa.int32()), pa.array(end, pa.int32()),
-                 pa.array(ids, pa.list_(pa.int32()))], names=["id", "chunk", "start", "end", "ids"])
+                 _ids_column(ids)], names=["id", "chunk", "start", "end", "ids"])
     return run
 
 
@@ -284,10 +301,12 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         pieces = model.value
-        for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids)[int(start == 0):]
-                     for ids, start in zip(batch.column("ids").to_pylist(), batch.column("start").to_pylist())]
-            yield tx.appended(batch, {"text": pa.array(texts, pa.string())})
+        for whole in batches:
+            for at in range(0, len(whole), 256):
+                batch = whole.slice(at, 256)
+                texts = [ids.as_py() if ids.values is None else pieces.decode(ids.values.to_numpy())[int(start == 0):]
+                         for ids, start in zip(batch.column("ids"), batch.column("start").to_pylist())]
+                yield tx.appended(batch, {"text": pa.array(texts, pa.string())})
 
     kept, schema = tx.extended_schema(encoded, "text string")
     return kept.mapInArrow(run, schema)
