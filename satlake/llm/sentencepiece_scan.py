@@ -72,18 +72,21 @@ class PieceModel:
     def __reduce__(self):
         return PieceModel, (self.serialized,)
 
-    def encode(self, marked: str) -> np.ndarray:
-        """The ids of a text in which :func:`marks` has replaced the spaces.
+    def encode_all(self, marked: list[str]) -> list[np.ndarray]:
+        """The ids of texts in which :func:`marks` has replaced the spaces.
 
         No piece reaches into the next word, so each distinct word is encoded once and kept for later texts.
         """
-        words = _WORD.findall(marked)
-        if new := [word for word in set(words) if word not in self.words]:
-            if len(self.words) > CACHED_WORDS:
-                self.words = {_LITERAL: self.words[_LITERAL]}
-                new = list(set(words) - {_LITERAL})
-            self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.model.encode(new))))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        if len(self.words) > CACHED_WORDS:
+            self.words = {_LITERAL: self.words[_LITERAL]}
+        texts, known = [_WORD.findall(text) for text in marked], self.words
+        new = list({word for words in texts for word in words if word not in known})
+        known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.model.encode(new, num_threads=1))))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in texts]
+
+    def encode(self, marked: str) -> np.ndarray:
+        """The ids of one text."""
+        return self.encode_all([marked])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``."""
@@ -184,14 +187,16 @@ def _encoder(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model.value
         for batch in tx.pieces(batches, "text"):
-            ids, begin, end = [], [], []
+            marked, begin, end = [], [], []
             columns = (batch.column(c).to_pylist() for c in ("chunk", "text", "ahead", "taken", "over"))
             for chunk, text, ahead, taken, over in zip(*columns):
                 own = (text or "")[taken:] + ahead[:over]
                 first = chunk * CHUNK_CHARS + taken
-                ids.append(None if text is None else pieces.encode((SPACE if chunk == 0 and own else "") + marks(own)))
+                marked.append((SPACE if chunk == 0 and own else "") + marks(own))
                 begin.append(first)
                 end.append(first + len(own))
+            missing = batch.column("text").is_null().to_pylist()
+            ids = [None if null else found for null, found in zip(missing, pieces.encode_all(marked))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("chunk"), pa.array(begin, pa.int32()), pa.array(end, pa.int32()),
                  _ids_column(ids)], names=["id", "chunk", "start", "end", "ids"])
