@@ -132,13 +132,23 @@ def _prefixes(frequent, percent: int):
     return run
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def link_trees(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For every set, the position of the first set of its linked group."""
+    """For every set, the position of the first set of its linked group.
+
+    A set is compared with those that are not yet reached and contain one of
+    its rarest shingles, as many as a linked set cannot miss.
+    """
     sizes = np.array([len(s) for s in sets])
-    names = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    own = np.split(names, np.cumsum(sizes)[:-1])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    marked = np.zeros(int(names.max(initial=0)) + 1, bool)
+    names, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    begins = np.cumsum(sizes) - sizes
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(names, kind="stable")]
+    held = np.cumsum(counts) - counts
+    marked = np.zeros(len(counts), bool)
     root, open_ = np.full(len(sets), -1), np.ones(len(sets), bool)
     for seed in range(len(sets)):
         if not open_[seed]:
@@ -146,15 +156,20 @@ def link_trees(sets: list[np.ndarray], percent: int) -> np.ndarray:
         open_[seed], root[seed], reached = False, seed, [seed]
         while reached:
             at = reached.pop()
-            marked[own[at]] = True
-            shared = np.bincount(owner[marked[names]], minlength=len(sets))
-            marked[own[at]] = False
-            linked = np.flatnonzero(open_ & (shared > 0) & (100 * shared >= percent * (sizes + sizes[at] - shared)))
-            if len(linked):
-                open_[linked], root[linked] = False, seed
-                reached.extend(linked.tolist())
-                keep = open_[owner]
-                names, owner = names[keep], owner[keep]
+            own = names[begins[at]:begins[at] + sizes[at]]
+            rare = own[np.lexsort((own, counts[own]))][:sizes[at] - _least_overlap(sizes[at], percent) + 1]
+            near = np.zeros(len(sets), bool)
+            near[holders[_ranges(held[rare], counts[rare])]] = True
+            near = np.flatnonzero(near & open_ & (100 * np.minimum(sizes, sizes[at]) >= percent * np.maximum(sizes, sizes[at])))
+            if not len(near):
+                continue
+            marked[own] = True
+            hits = marked[names[_ranges(begins[near], sizes[near])]]
+            marked[own] = False
+            shared = np.add.reduceat(hits, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            linked = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
+            open_[linked], root[linked] = False, seed
+            reached.extend(linked.tolist())
     return root
 
 
