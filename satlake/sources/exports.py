@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from satlake.functions.times import iso_text
+from satlake.session import scratch_path
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -65,15 +66,18 @@ def read_export_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Typed read of an exported table; a malformed line fails the whole read.
 
     A wrong field count, an unparsable number or an unparsable time raises
-    (``FAILFAST``) instead of being skipped.  Empty fields read as null.
+    (``FAILFAST``) instead of being skipped, whichever columns are used later.
+    Empty fields read as null.
     """
-    return (spark.read.schema(TABLE_SCHEMAS[table])
+    rows = (spark.read.schema(TABLE_SCHEMAS[table])
             .option("mode", "FAILFAST")
             .option("header", "false")
             .option("enforceSchema", "true")
             .option("timestampNTZFormat", TIME_FORMAT)
             .option("quote", "\u0000")
             .csv(path))
+    # Always true, but it needs every field, so no field goes unread (and unchecked) in a count or a narrow select.
+    return rows.where(F.length(F.concat_ws("", *(F.col(c).cast("string") for c in rows.columns))) >= 0)
 
 
 def read_inputs_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -105,23 +109,20 @@ def _bucket_keys(spark: SparkSession, n: int) -> DataFrame:
 
 
 def dense_index(df: DataFrame) -> DataFrame:
-    """Add ``_idx``, a dense 0-based row index, without shuffling the rows.
+    """Write ``df`` under the checkpoint folder and return it with ``_idx``, a dense 0-based row index.
 
-    ``monotonically_increasing_id`` holds the partition id in its upper bits
-    and the row's position inside the partition in its lower 33 bits; adding
-    each partition's offset (a running sum over a table with one row per
-    partition) makes the ids dense.
+    A row is known by the written file it is in and its position there, so its
+    number does not depend on how later jobs pack rows into tasks.  The offsets
+    are a running sum over a table with one row per file.
     """
-    mono = F.monotonically_increasing_id()
-    keyed = df.select("*", F.shiftright(mono, 33).alias("_pid"),
-                      mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
-    counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per input partition.
-    return (keyed.join(F.broadcast(offsets), "_pid")
-            .withColumn("_idx", F.col("_off") + F.col("_local"))
-            .drop("_pid", "_local", "_off"))
+    path = scratch_path(df.sparkSession, "numbered-rows")
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    return rows.join(offsets, "_file").withColumn("_idx", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
 
 
 def spread_evenly(df: DataFrame, files: int) -> DataFrame:
