@@ -107,7 +107,7 @@ def coinbase_rewards(ledger: DataFrame) -> DataFrame:
     """Per ledger coinbase: reward, first paid label and the pool tag between '/' bytes."""
     cb = ledger.where(F.col("tx_index") == 0)
     first_paid = F.filter("outputs", lambda o: o["value"] > 0)
-    script = F.col("inputs")[0]["script_sig"]
+    script = F.get("inputs", F.lit(0))["script_sig"]
     pairs = F.regexp_extract_all(F.hex(script), F.lit("(..)"), 1)
     first = F.array_position(pairs, "2F")
     last = F.size(pairs) - F.array_position(F.reverse(pairs), "2F") + 1
@@ -117,7 +117,7 @@ def coinbase_rewards(ledger: DataFrame) -> DataFrame:
     tag = F.when((first > 0) & (last > first), ascii_tag)
     return cb.select(
         "height", "block_time", output_total().alias("reward"),
-        F.when(F.size(first_paid) > 0, scan_address(first_paid[0]["script"])).alias("payout_address"),
+        scan_address(F.get(first_paid, F.lit(0))["script"]).alias("payout_address"),
         tag.alias("tag"))
 
 
