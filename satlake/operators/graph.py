@@ -117,6 +117,8 @@ def ancestry_depth(txs: DataFrame, inputs: DataFrame, max_rounds: int = 100_000)
         cur = state.advance(nxt, changed=F.sum(F.col("changed").cast("long")))
         if not state.metrics["changed"]:
             break
+    else:
+        raise RuntimeError(f"ancestry depths still change after {max_rounds} rounds")
     return (nodes.join(cur, "tx_hash").join(parents, "tx_hash", "left")
             .select("tx_hash", "height", F.col("depth").cast("int").alias("depth"),
                     F.coalesce("parents", F.lit(0)).alias("parents")))
@@ -153,6 +155,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             cur = nxt
             break
         cur = nxt
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     label = cur.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return (nodes.select("node").distinct().join(label, "node", "left")
             .select("node", F.coalesce(F.least("component", "node"), F.col("node")).alias("component")))
