@@ -512,7 +512,7 @@ def stream_address_balances(spark: SparkSession, data_dir: str, work_dir: str |
                                       work_dir or scratch_path(spark, "stream-balances"))
 
 
-def _line_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+def _line_batches(spark: SparkSession, data_dir: str, batches: int) -> list[tuple[str, DataFrame]]:
     """The block file cut into ``batches`` runs of consecutive lines."""
     from satlake.streaming import ledger_stream as ls
 
