@@ -42,6 +42,25 @@ def fee_rates(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
                     (fee.cast("double") / F.col("vsize")).alias("fee_rate")))
 
 
+def fee_rate_percentiles(fees: DataFrame) -> DataFrame:
+    """Per height: how many transactions have a known fee, and percentiles of their fee rates, interpolated linearly."""
+    marks = (10, 25, 50, 75, 90)
+    per_height = fees.groupBy("height").agg(
+        F.count("fee_rate").alias("known_fee_txs"), F.percentile("fee_rate", F.array(*(F.lit(m / 100) for m in marks))).alias("_p"))
+    return per_height.select("height", "known_fee_txs", *(F.col("_p")[i].alias(f"p{m}") for i, m in enumerate(marks)))
+
+
+def immature_coinbase_spends(ledger: DataFrame, spends: DataFrame, confirmations: int = 100) -> DataFrame:
+    """Inputs that spend a ledger coinbase output fewer than ``confirmations`` blocks after it was mined."""
+    mined = ledger.where(F.col("tx_index") == 0).select(
+        F.col("tx_hash").alias("coinbase_tx_hash"), F.col("height").alias("coinbase_height"), F.size("outputs").alias("_outputs"))
+    age = F.col("height") - F.col("coinbase_height")
+    return (spends.join(mined, (F.col("prev_tx_hash") == F.col("coinbase_tx_hash")) & (F.col("prev_output_index") < F.col("_outputs")))
+            .where(age < confirmations)
+            .select("tx_hash", F.col("input_index").cast("int").alias("input_index"), "height", "coinbase_tx_hash", "coinbase_height",
+                    age.alias("confirmations")))
+
+
 def block_fee_summary(ledger: DataFrame, fees: DataFrame) -> DataFrame:
     """Per height (the block whose hash sorts first): counts, coinbase value and fee statistics."""
     chosen = (ledger.groupBy("height").agg(F.min("block_hash").alias("block_hash")))

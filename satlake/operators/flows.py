@@ -3,9 +3,10 @@
 For a transaction with resolved inputs ``i`` and outputs ``o`` (value > 0),
 every pair gives ``value = i x o / S`` where ``S`` is the sum of its resolved
 input values.  Pairs are produced by a join on ``tx_hash`` so they stream
-through the join rather than being built in one list; the input total is a
-grouped sum joined back on the same key, so both joins share the inputs'
-partitioning.  Products are taken in doubles: valid amounts are below 2^53, and the
+through the join rather than being built in one list.  The input total, a
+grouped sum, is attached to the outputs, and those are written before the pairs
+are made: the join then reads both sides straight from a shuffle, which lets
+adaptive execution split a transaction with very many inputs or outputs.  Products are taken in doubles: valid amounts are below 2^53, and the
 product of two 50-coin amounts would overflow a long.
 """
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from satlake.session import stage
+
 
 def nonzero_outputs(outs: DataFrame) -> DataFrame:
     """Outputs that carry value (zero-value data outputs dropped), all columns kept."""
@@ -35,14 +38,10 @@ def payment_flows(inputs: DataFrame, outs: DataFrame, keep: tuple[str, ...] = ()
     keep = tuple(k for k in keep if k != "output_index")
     ins = inputs.where(F.col("input_value").isNotNull()).select(
         "tx_hash", "input_value", "input_address", "time", *keep)
-    # A grouped sum, not a window: it is combined map-side, and the join below
-    # can be split by adaptive skew handling, so one huge transaction never
-    # has to sit in a single task.
     totals = (ins.groupBy("tx_hash").agg(F.sum("input_value").alias("_total"))
               .where(F.col("_total") != 0))
-    ins = ins.join(totals, "tx_hash")
     pos = outs.where(F.col("output_value") > 0).select("tx_hash", "output_value", "output_address", *out_keep)
-    pairs = ins.join(pos, "tx_hash")
+    pairs = ins.join(stage(pos.join(totals, "tx_hash"), "outputs-with-totals"), "tx_hash")
     value = (F.col("input_value").cast("double") * F.col("output_value").cast("double")
              / F.col("_total").cast("double"))
     return pairs.select(F.col("input_address").alias("payer_address"),

@@ -322,6 +322,19 @@ def block_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.block_fee_summary(led, analytics.fee_rates(led, _resolved(spark, data_dir, led)))
 
 
+def fee_rate_percentiles_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per height: the 10th to 90th percentile of the fee rates that are known."""
+    return analytics.fee_rate_percentiles(fee_rates(spark, data_dir))
+
+
+def coinbase_maturity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spends of freshly mined coins in the block file and the later download near the tip, taken as one ledger."""
+    tip = blocks.decoded_block_file(spark, f"{data_dir}/tip_lines.parquet", detail=False)
+    txs = tables.transactions(_decoded(spark, data_dir).unionByName(tip))
+    led = jobs.stage(ledger.ledger_transactions(txs), "ledger")
+    return analytics.immature_coinbase_spends(led, ledger.ledger_inputs(led))
+
+
 def rbf_signaling_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rbf_signaling_share(_ledger(spark, data_dir, staged=False))
 
