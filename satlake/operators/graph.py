@@ -252,6 +252,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
         prev_total = total
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     # ``total`` is a single row.
     total = cur.agg(F.sum("y").alias("_total"))
     return cur.crossJoin(F.broadcast(total)).select("node", (F.col("y") / F.col("_total")).alias("rank"))
