@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from satlake.functions.addresses import scan_address, script_type
 
@@ -168,6 +169,35 @@ def utxo_balances(utxos: DataFrame) -> DataFrame:
             .agg(F.sum("output_value").cast("long").alias("balance"), F.count(F.lit(1)).alias("utxo_count")))
 
 
+def daily_balances(history: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Balance of each address at the end of every day on which it received or spent.
+
+    ``history`` has one row per outpoint with ``block_time``, null for outputs
+    made before the ledger begins; those are part of every balance until spent.
+    An output spent on the day it was made, or on an earlier one by the clocks
+    of its blocks, is in no balance.  Rows are added up per address and day
+    before the running sum, so a busy address costs one row per day.
+    """
+    spent = (inputs.groupBy(F.col("prev_tx_hash").alias("tx_hash"), F.col("prev_output_index").alias("output_index"))
+             .agg(F.min(utc_day("time")).alias("spent_day")))
+    coins = (history.where((F.col("output_value") > 0) & F.col("output_address").isNotNull())
+             .select("tx_hash", F.col("output_index").cast("long").alias("output_index"), "output_value",
+                     F.col("output_address").alias("address"), utc_day("block_time").alias("made_day"))
+             .join(spent, ["tx_hash", "output_index"], "left"))
+    value, none = F.col("output_value"), F.lit(0).cast("long")
+    held = F.when(F.col("spent_day") <= F.col("made_day"), none).otherwise(value)
+    made = F.struct(F.col("made_day").alias("day"), value.alias("received"), none.alias("spent"), held.alias("change"))
+    gone = F.struct(F.col("spent_day").alias("day"), none.alias("received"), value.alias("spent"),
+                    (-held).alias("change"))
+    events = F.when(F.col("spent_day").isNull(), F.array(made)).otherwise(F.array(made, gone))
+    days = (coins.select("address", F.inline(events)).groupBy("address", "day")
+            .agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"), F.sum("change").alias("change")))
+    # The null day, which sorts first, holds the outputs made before the ledger begins.
+    so_far = Window.partitionBy("address").orderBy(F.col("day").asc_nulls_first())
+    return (days.withColumn("balance", F.sum("change").over(so_far)).where(F.col("day").isNotNull())
+            .select("address", "day", "received", "spent", "balance"))
+
+
 def address_activity(ledger_outs: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per address: value received and spent, counts, and first and last block time seen."""
     received = ledger_outs.select(F.col("output_address").alias("address"),

@@ -43,24 +43,27 @@ def resolve_inputs(refs: DataFrame, outs: DataFrame, how: str = "inner") -> Data
                          F.col("output_address").alias("input_address"), "time")
 
 
-def output_history(ledger_outputs: DataFrame, prior_outputs: DataFrame | None = None) -> DataFrame:
+def output_history(ledger_outputs: DataFrame, prior_outputs: DataFrame | None = None,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per outpoint: ledger outputs, then earlier-export outputs not in the ledger.
 
     Repeated export rows count once.  If an outpoint is in both, the ledger's
-    row wins (``source`` tells which).
+    row wins (``source`` tells which).  ``extra`` names further columns of the
+    ledger outputs to keep; they are null for outputs of the earlier export.
     """
     hist = ledger_outputs.select("tx_hash", "output_index", "output_value", "output_address",
-                                 F.lit("block").alias("source"))
+                                 F.lit("block").alias("source"), *extra)
     if prior_outputs is not None:
         prior = prior_outputs.select("tx_hash", F.col("output_index").cast("int"),
                                      F.col("output_value").cast("long"), "output_address",
                                      F.lit("prior").alias("source"))
-        hist = hist.unionByName(prior)
+        hist = hist.unionByName(prior, allowMissingColumns=True)
     # 'block' < 'prior', so min_by keeps the ledger's row; partial aggregation
     # collapses repeated export rows before the shuffle.
     return (hist.groupBy("tx_hash", "output_index")
-            .agg(F.min_by(F.struct("output_value", "output_address", "source"), F.col("source")).alias("h"))
-            .select("tx_hash", "output_index", "h.output_value", "h.output_address", "h.source"))
+            .agg(F.min_by(F.struct("output_value", "output_address", "source", *extra),
+                          F.col("source")).alias("h"))
+            .select("tx_hash", "output_index", "h.*"))
 
 
 def ledger_inputs(ledger: DataFrame, *extra: str) -> DataFrame:

@@ -4,7 +4,8 @@ Every function takes ``(spark, data_dir)``; ``data_dir`` holds
 ``block_lines.parquet`` (the raw block file, one ``line`` per block),
 ``prior_outputs.parquet`` and ``prior_inputs.parquet`` (an earlier export of
 outputs and resolved inputs), ``watch_addresses.parquet`` and
-``watch_keys.parquet``.  Each returns a DataFrame; jobs that also write tables
+``watch_keys.parquet``; ``tip_lines.parquet`` is a later download near the
+chain's tip, in which blocks compete.  Each returns a DataFrame; jobs that also write tables
 put them in a new folder under the session's checkpoint folder.
 
 "Valid lines" are the lines of the block file that decode; "the ledger" is the
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from satlake.functions import addresses as A
 from satlake.functions.times import day_text, iso_text, seconds_to_timestamp
-from satlake.operators import analytics, blocks, flows, graph, ledger, tables, watch
+from satlake.operators import analytics, blocks, chain, flows, graph, ledger, owners, tables, taint, watch
 from satlake.plans import jobs
 from satlake.session import scratch_path
 from satlake.sources import exports, raw_blocks
@@ -30,6 +31,10 @@ def block_file(data_dir: str) -> str:
     return f"{data_dir}/block_lines.parquet"
 
 
+def tip_file(data_dir: str) -> str:
+    return f"{data_dir}/tip_lines.parquet"
+
+
 def _decoded(spark: SparkSession, data_dir: str, detail: bool = False, **kw) -> DataFrame:
     return blocks.decoded_block_file(spark, block_file(data_dir), detail=detail, **kw)
 
@@ -230,6 +235,23 @@ def flows_from_exports(spark: SparkSession, data_dir: str, dst: str | None = Non
                                    dst or scratch_path(spark, "flows"))
 
 
+def main_chain_ledger(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Every transaction near the tip, and whether it is still in the main chain."""
+    return jobs.main_chain_ledger(spark, tip_file(data_dir), dst or scratch_path(spark, "main-chain-ledger"))
+
+
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Height ranges of the download near the tip that are missing or broken and must be fetched again."""
+    decoded = blocks.decoded_block_file(spark, tip_file(data_dir), detail=False)
+    return chain.refetch_ranges(jobs.stage(decoded.select("height", "error"), "block-heights"))
+
+
+def owner_flows(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Payments between presumed owners, change left out."""
+    return jobs.owner_flows(spark, block_file(data_dir), prior_outputs(spark, data_dir),
+                            dst or scratch_path(spark, "owner-flows"))
+
+
 # ---------------------------------------------------------------- exported tables
 
 
@@ -293,6 +315,13 @@ def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.utxo_balances(utxo_set(spark, data_dir))
 
 
+def address_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's balance at the end of every day on which it received or spent."""
+    led = _ledger(spark, data_dir)
+    hist = ledger.output_history(ledger.ledger_outputs(led), prior_outputs(spark, data_dir), extra=("block_time",))
+    return analytics.daily_balances(hist, ledger.ledger_inputs(led))
+
+
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     led = _ledger(spark, data_dir)
     outs = _labelled_outputs(led)
@@ -329,7 +358,7 @@ def fee_rate_percentiles_by_block(spark: SparkSession, data_dir: str) -> DataFra
 
 def coinbase_maturity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends of freshly mined coins in the block file and the later download near the tip, taken as one ledger."""
-    tip = blocks.decoded_block_file(spark, f"{data_dir}/tip_lines.parquet", detail=False)
+    tip = blocks.decoded_block_file(spark, tip_file(data_dir), detail=False)
     txs = tables.transactions(_decoded(spark, data_dir).unionByName(tip))
     led = jobs.stage(ledger.ledger_transactions(txs), "ledger")
     return analytics.immature_coinbase_spends(led, ledger.ledger_inputs(led))
@@ -461,6 +490,19 @@ def common_input_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.common_input_clusters(r.select("tx_hash", F.col("input_address").alias("address")))
 
 
+def address_clusters_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses presumed to share an owner: spent together, or paid as change."""
+    outs, history, resolved = jobs.resolved_ledger(_txs(spark, data_dir), prior_outputs(spark, data_dir))
+    return owners.owner_clusters(outs, resolved, history)
+
+
+def watchlist_taint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unspent outputs holding value that passed through watched addresses, however many payments ago."""
+    entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
+    _, history, resolved = jobs.resolved_ledger(_txs(spark, data_dir), prior_outputs(spark, data_dir))
+    return taint.tainted_outputs(ledger.unspent_outputs(history, resolved), resolved, entries)
+
+
 def flow_trace_hops(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
     entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
     f = _ledger_flows(spark, data_dir)
@@ -525,6 +567,14 @@ def stream_address_balances(spark: SparkSession, data_dir: str, work_dir: str |
                                       work_dir or scratch_path(spark, "stream-balances"))
 
 
+def stream_main_chain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow the tip as a stream; transactions of blocks that turn stale are withdrawn."""
+    from satlake.streaming import chain_stream
+
+    return chain_stream.stream_main_chain(spark, f"{data_dir}/tip_lines[.]parquet",
+                                          work_dir or scratch_path(spark, "stream-main-chain"))
+
+
 def _line_batches(spark: SparkSession, data_dir: str, batches: int) -> list[tuple[str, DataFrame]]:
     """The block file cut into ``batches`` runs of consecutive lines."""
     from satlake.streaming import ledger_stream as ls
@@ -597,4 +647,4 @@ def flow_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The named queries (helpers that are not queries are left out).
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__
-           and name not in ("block_file", "prior_outputs", "prior_inputs")]
+           and name not in ("block_file", "tip_file", "prior_outputs", "prior_inputs")]
