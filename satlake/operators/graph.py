@@ -10,7 +10,7 @@ earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from satlake.session import scratch_path
@@ -58,18 +58,16 @@ class _Rounds:
 
 
 def _stage(df: DataFrame, name: str) -> DataFrame:
-    """Write an input that every round reads once, under the checkpoint folder."""
+    """Write an input that several steps read, once, under the checkpoint folder."""
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct ``(u, v)`` edge sets are equal (one job)."""
-    diff = (a.select("u", "v", F.lit(1).alias("_a"))
-            .join(b.select("u", "v", F.lit(1).alias("_b")), ["u", "v"], "full_outer")
-            .where(F.col("_a").isNull() | F.col("_b").isNull()))
-    return diff.isEmpty()
+def _edge_digest() -> dict[str, Column]:
+    """Count and hash sums of a distinct ``(u, v)`` edge set; equal for equal sets, whatever the row order."""
+    return {"edges": F.count(F.lit(1)), "digest": F.bit_xor(F.xxhash64("u", "v")),
+            "reverse_digest": F.bit_xor(F.xxhash64("v", "u"))}
 
 
 def _delete_path(spark, path: str) -> None:
@@ -145,16 +143,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014),
     which turn every component into a star around its minimum in a
-    logarithmic number of rounds.  ``edges`` has ``u, v`` (undirected).
+    logarithmic number of rounds.  ``edges`` has ``u, v`` (undirected).  The
+    digest of the edges, taken while they are written, tells when they stay
+    the same.
     """
     state = _Rounds(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "components")
-    cur = state.current
+    before = None
     for _ in range(max_rounds):
-        nxt = state.advance(_small_star(_large_star(cur)))
-        if _same_edges(nxt, cur):
-            cur = nxt
+        cur = state.advance(_small_star(_large_star(state.current)), **_edge_digest())
+        if state.metrics == before:
             break
-        cur = nxt
+        before = state.metrics
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds")
     label = cur.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
@@ -170,7 +169,7 @@ def common_input_clusters(spends: DataFrame) -> DataFrame:
     connected components give the clusters; ``cluster_id`` is the smallest
     address of the cluster in binary order.
     """
-    pairs = spends.select("tx_hash", "address").distinct()
+    pairs = _stage(spends.select("tx_hash", "address").distinct(), "spending-addresses")
     hub = pairs.groupBy("tx_hash").agg(F.min("address").alias("hub"))
     edges = (pairs.join(hub, "tx_hash").where(F.col("address") != F.col("hub"))
              .select(F.col("address").alias("u"), F.col("hub").alias("v")))
@@ -216,7 +215,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     distance to the fixed point is then about ``tol`` as well), and a single
     sum normalizes the result.
     """
-    e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
+    e = _stage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("w")), "pagerank-weights")
     # Every address of an edge is a node; an edge of weight 0 carries no rank,
     # so a node whose edges all weigh 0 counts as having no out-edges.
     nodes = _stage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
@@ -229,28 +228,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
 
+    base = nodes.select("node", F.lit(1.0 / n).alias("y"))
+
     def step(y: DataFrame) -> DataFrame:
-        contrib = (norm.join(y.select(F.col("node").alias("src"), "y"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("_in")))
-        return nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(1.0 / n) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
+        passed_on = (norm.join(y.select(F.col("node").alias("src"), "y"), "src")
+                     .select(F.col("dst").alias("node"), (damping * F.col("y") * F.col("p")).alias("y")))
+        return base.unionByName(passed_on).groupBy("node").agg(F.sum("y").alias("y"))
 
-    state = _Rounds(nodes.select("node", F.lit(1.0 / n).alias("y")), "pagerank")
-    cur = state.current
+    state = _Rounds(base, "pagerank")
     prev_total = 1.0
     for _ in range(max_rounds):
-        nxt = cur
+        nxt = state.current
         for _ in range(RANK_STEPS_PER_ROUND):
             nxt = step(nxt)
-        prev = cur
-        cur = state.advance(nxt, total=F.sum("y"))
+        old = state.current.select("node", F.col("y").alias("_old"))
+        ratio = F.col("_old") / F.col("y")
+        cur = state.advance(nxt.join(old, "node"), drop=("_old",), total=F.sum("y"), low=F.min(ratio),
+                            high=F.max(ratio))
+        # Relative change of the normalized ranks, which is largest where the ratio is smallest or largest.
         total = state.metrics["total"]
-        # Change of the normalized ranks: what the result is judged by.
-        delta = (cur.join(prev.select("node", F.col("y").alias("_old")), "node")
-                 .agg(F.max(F.abs(F.col("y") / total - F.col("_old") / prev_total) / (F.col("y") / total))
-                      .alias("d")).first()["d"])
+        delta = max(abs(1 - state.metrics[end] * total / prev_total) for end in ("low", "high"))
         prev_total = total
-        if delta is None or delta < tol:
+        if delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
