@@ -86,9 +86,14 @@ def read_raw_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
     Lines failing a text check are left out here; see
     :func:`satlake.operators.blocks.quarantine` for the set-aside rows.  Lines
-    whose bytes are too short for their block are still returned.
+    whose bytes are too short for their block are still returned.  Positions
+    are not needed here, so input in many files is scanned once.
     """
-    parsed = parse_block_lines(read_block_lines(spark, path, fmt))
+    if fmt not in ("parquet", "text"):
+        raise ValueError(f"unknown format {fmt!r}")
+    line = F.col("line" if fmt == "parquet" else "value").alias("line")
+    lines = spark.read.format(fmt).load(path).select(F.lit(None).cast("long").alias("line_no"), line)
+    parsed = parse_block_lines(lines)
     return parsed.where(F.col("reason").isNull()).select("height", "raw")
 
 
