@@ -1,15 +1,19 @@
 """Substring deduplication: keep the first copy of a passage that several texts share.
 
-A text is a sequence of units: its lines, cut further at the ends of sentences,
-so that a passage pasted into the middle of a line is found too.  Units are
-compared by a digest of their words.  A unit seen in an earlier text (by id), or
-earlier in the same text, is a copy.  Runs of consecutive copies are removed
-when they hold enough words; short phrases that recur by chance stay.
+A passage is any run of :data:`MIN_WORDS` words or more, wherever it begins and
+whatever punctuation is in it.  Each run of exactly that many words is known by
+a digest; a run seen in an earlier text (by id), or earlier in the same text, is
+a copy, and the words of all copies are removed.
+
+Comparing every run of a corpus would shuffle a digest per word.  So each run
+also has a mark, the smallest hash among the shorter runs inside it.  Equal runs
+have equal marks, and neighbouring runs mostly share theirs, so marks are few.
+Only runs whose mark occurs in several texts are compared by their digests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,65 +24,100 @@ from pyspark.sql.pandas.types import to_arrow_type
 from satlake.llm import text as tx
 from satlake.session import ship_package
 
-#: Words that a run of copied units has at least when it is removed.
+#: Words that a repeated passage has at least when it is removed.
 MIN_WORDS = 20
-_UNIT_END = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
+_FACTOR = np.uint64(0x9FB21C651E98DF25)
 _ADDED = "removed array<struct<start:int,end:int,n_words:int,first_id:{id}>>"
 
 
-def split_units(found: tx.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and digest of every unit, and the first unit of every text."""
-    n = len(found.starts)
-    if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(found.first), np.int64)
-    ends_before = np.concatenate([[0], np.cumsum(_UNIT_END[found.data])])
-    begins = np.ones(n, bool)
-    begins[1:] = ends_before[found.starts[1:]] > ends_before[found.ends[:-1]]
-    begins[found.first[found.first < n]] = True
-    units = np.flatnonzero(begins)
-    sizes = np.diff(np.append(units, n))
-    place = np.arange(n) - np.repeat(units, sizes)
-    digests = tx.mix(np.add.reduceat(found.hashes * tx.powers(int(sizes.max()))[place], units) + sizes.astype(np.uint64))
-    return units, digests, np.searchsorted(units, found.first)
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, digest) for the distinct units of every text."""
-    for batch in tx.pieces(batches, "text"):
-        _, digests, first = split_units(tx.words(batch.column("text"), tx.ALPHANUMERIC))
-        own = [np.unique(digests[a:b]) for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(np.repeat(np.arange(len(own)), [len(d) for d in own]))),
-             pa.array(np.concatenate(own).view(np.int64))], names=["id", "digest"])
-
-
-def _cutter(id_col: str, text_col: str, min_words: int, id_type: pa.DataType):
+def _sliding(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """``join`` over every ``size`` consecutive values, from the results over shorter runs that may overlap."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = join(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def run_digests(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Digest of every ``size`` consecutive word hashes; entry ``i`` is the run that starts at word ``i``."""
+    return _sliding(hashes, size, lambda a, b: tx.mix(a * _FACTOR + b))
+
+
+def run_marks(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Mark of every ``size`` consecutive word hashes: the smallest digest of the runs of half that size inside."""
+    short = (size + 1) // 2
+    return _sliding(run_digests(hashes, short), size - short + 1, np.minimum)
+
+
+def _runs(found: tx.Words, size: int) -> Iterator[slice]:
+    """For every text, where its runs of ``size`` words begin."""
+    for first, end in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
+        yield slice(first, max(end - size + 1, first))
+
+
+def _id_rows(ids: pa.Array, rows: list[np.ndarray], name: str) -> pa.RecordBatch:
+    """One row for each value of every text, with the text's id."""
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows]))),
+         pa.array(np.concatenate(rows).view(np.int64))], names=["id", name])
+
+
+def _marker(size: int):
+    """A function for ``mapInArrow``: (id, text) to (id, mark) for the distinct marks of every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.pieces(batches, "text"):
+            found = tx.words(batch.column("text"), tx.ALPHANUMERIC)
+            marks = run_marks(found.hashes, size)
+            yield _id_rows(batch.column("id"), [np.unique(marks[own]) for own in _runs(found, size)], "mark")
+    return run
+
+
+def _digester(size: int):
+    """A function for ``mapInArrow``: (id, text, marks) to (id, digest) for the distinct runs with one of ``marks``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.pieces(batches, "text"):
+            found = tx.words(batch.column("text"), tx.ALPHANUMERIC)
+            marks, digests = run_marks(found.hashes, size), run_digests(found.hashes, size)
+            shared = (m.values.to_numpy().view(np.uint64) for m in batch.column("marks"))
+            yield _id_rows(batch.column("id"), [np.unique(digests[own][np.isin(marks[own], m)])
+                                                for own, m in zip(_runs(found, size), shared)], "digest")
+    return run
+
+
+def _copied_words(own: np.ndarray, earlier: np.ndarray, size: int) -> np.ndarray:
+    """Begin and end of every stretch of words that are in a copied run; ``own`` has the digests of a text's runs."""
+    copied = np.ones(len(own), bool)
+    copied[np.unique(own, return_index=True)[1]] = False
+    copied |= np.isin(own, earlier)
+    begins = np.flatnonzero(copied)
+    if not len(begins):
+        return np.zeros((0, 2), np.int64)
+    apart = np.flatnonzero(np.diff(begins) > size)
+    return np.stack([begins[np.append(0, apart + 1)], begins[np.append(apart, len(begins) - 1)] + size], axis=1)
+
+
+def _cutter(id_col: str, text_col: str, size: int, id_type: pa.DataType):
     """A function for ``mapInArrow``: cut copied runs out of each text and tell where they were."""
     def run(batches):
         for batch in tx.pieces(batches, text_col):
             found = tx.words(batch.column(text_col), tx.ALPHANUMERIC)
-            units, digests, first = split_units(found)
-            bounds = np.append(units, len(found.starts))
+            digests = run_digests(found.hashes, size).view(np.int64)
             texts, cuts = batch.column(text_col).to_pylist(), []
-            for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-                earlier = {x["digest"]: x["first_id"] for x in batch.column("_copies")[row].as_py() or ()}
-                own = digests[a:b].view(np.int64)
-                if not earlier and len(np.unique(own)) == len(own):
-                    cuts.append([])
-                    continue
-                copied = np.ones(len(own), bool)
-                copied[np.unique(own, return_index=True)[1]] = False
-                copied |= np.isin(own, np.fromiter(earlier, np.int64, len(earlier)))
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], copied, [False]]).astype(np.int8)))
+            for row, runs in enumerate(_runs(found, size)):
+                copies, own, removed = batch.column("_copies")[row].values, digests[runs], []
+                earlier = np.zeros(0, np.int64) if copies is None else copies.field("digest").to_numpy()
                 at, stop = int(found.offsets[row]), int(found.offsets[row + 1])
-                raw, removed = (texts[row] or "").encode(), []
+                spans = _copied_words(own, earlier, size).tolist()
+                raw = texts[row].encode() if spans else b""
                 chars = lambda end: len(raw[:end - at].decode("utf-8", "replace"))
-                for s, e in edges.reshape(-1, 2).tolist():
-                    n_words = int(bounds[a + e] - bounds[a + s])
-                    if n_words >= min_words:
-                        last = stop if a + e == b else int(found.starts[bounds[a + e]])
-                        removed.append({"start": chars(int(found.starts[bounds[a + s]])), "end": chars(last), "n_words": n_words,
-                                        "first_id": earlier.get(int(own[s]), batch.column(id_col)[row].as_py())})
+                for s, e in spans:
+                    source = np.flatnonzero(earlier == own[s])
+                    next_word = runs.start + e
+                    last = stop if next_word == found.first[row + 1] else int(found.starts[next_word])
+                    removed.append({"start": chars(int(found.starts[runs.start + s])), "end": chars(last), "n_words": e - s,
+                                    "first_id": (copies.field("first_id")[int(source[0])] if len(source) else batch.column(id_col)[row]).as_py()})
                 if removed:
                     keep = [0, *(x for r in removed for x in (r["start"], r["end"])), None]
                     texts[row] = "".join(texts[row][i:j] for i, j in zip(keep[::2], keep[1::2]))
@@ -90,28 +129,38 @@ def _cutter(id_col: str, text_col: str, min_words: int, id_type: pa.DataType):
     return run
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several ids have, and the smallest of these ids."""
+    return tx.stage(rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                    .where("first_id < last_id").select(key, "first_id"), f"shared-{key}s")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS) -> DataFrame:
     """Cut repeated passages out of the texts of ``docs`` and add the column ``removed``.
 
     ``removed`` lists each cut span with its character offsets in the original
-    text, its words and the id of the text that keeps the passage.  The text
+    text, its words and the id of the text that keeps the passage (of its
+    beginning, if adjoining passages come from several texts).  The text
     with the smallest id keeps a passage; rows that share an id count as one
     text and keep theirs.  A null text stays null and an empty one empty.  A
     row without an id is never cut because of another text.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("removed", "_copies")
-    units = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-             .mapInArrow(_digests, f"id {docs.schema[id_col].dataType.simpleString()}, digest long"))
-    shared = tx.stage(units.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                      .where("first_id < last_id").select("digest", "first_id"), "shared-units")
-    copies = (units.join(shared, "digest").where("first_id < id").groupBy(F.col("id").alias("_id"))
+    id_type = docs.schema[id_col].dataType
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    marks = rows.mapInArrow(_marker(min_words), f"id {id_type.simpleString()}, mark long")
+    marked = tx.stage(marks.join(_shared(marks, "mark").select("mark"), "mark").groupBy("id")
+                      .agg(F.collect_set("mark").alias("marks")), "marked-texts")
+    runs = tx.stage(rows.join(marked, "id").mapInArrow(
+        _digester(min_words), f"id {id_type.simpleString()}, digest long"), "marked-runs")
+    copies = (runs.join(_shared(runs, "digest"), "digest").where("first_id < id").groupBy(F.col("id").alias("_id"))
               .agg(F.collect_set(F.struct("digest", "first_id")).alias("_copies")))
-    marked = docs.join(copies, docs[id_col] == copies["_id"], "left").drop("_id")
-    kept, schema = tx.extended_schema(marked, _ADDED.format(id=docs.schema[id_col].dataType.simpleString()))
+    found = docs.join(copies, docs[id_col] == copies["_id"], "left").drop("_id")
+    kept, schema = tx.extended_schema(found, _ADDED.format(id=id_type.simpleString()))
     schema = type(schema)([f for f in schema.fields if f.name != "_copies"])
-    return kept.mapInArrow(_cutter(id_col, text_col, min_words, to_arrow_type(docs.schema[id_col].dataType)), schema)
+    return kept.mapInArrow(_cutter(id_col, text_col, min_words, to_arrow_type(id_type)), schema)
 
 
 def repeated_passages(docs: DataFrame, **options) -> DataFrame:

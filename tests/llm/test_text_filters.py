@@ -89,6 +89,37 @@ def test_repeated_passage_is_cut_from_all_but_the_first_text(spark):
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def plain_copies(texts, size):
+    """For every text, the words in a run of ``size`` words that begins earlier in it or is in a text before it."""
+    seen, copied = set(), []
+    for text in texts:
+        words = TOKEN.findall(text.lower())
+        copied.append(set())
+        for i in range(len(words) - size + 1):
+            if tuple(words[i:i + size]) in seen:
+                copied[-1] |= set(range(i, i + size))
+            seen.add(tuple(words[i:i + size]))
+    return copied
+
+
+def test_passages_are_found_whatever_their_punctuation(spark):
+    rnd = random.Random(11)
+    fresh = lambda n, sep=" ": sep.join(f"w{rnd.randrange(10**9)}" for _ in range(n))
+    passage, short = fresh(30), fresh(12, ". ")
+    texts = [f"{fresh(9)} {passage} {fresh(9)}", f"{fresh(40)} {passage} {fresh(7)}", f"{fresh(5)}, {passage[60:]} {fresh(5)}. {short}",
+             f"{fresh(3)} {short} {fresh(30)}", "again and " * 40, fresh(19), fresh(20)]
+    texts += [texts[-2], texts[-1], f"{passage.replace(' ', '. ')}? {texts[6]}"]
+    texts += [" ".join(rnd.choices(["a", "b.", "C"], k=rnd.randint(1, 60))) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for size in (20, 5, 1):
+        expected = plain_copies(texts, size)
+        for row in substring_dedup.remove_repeated_passages(docs, min_words=size).collect():
+            words = TOKEN.findall(texts[row.doc_id].lower())
+            assert TOKEN.findall(row.text.lower()) == [w for i, w in enumerate(words) if i not in expected[row.doc_id]]
+            assert sum(s["n_words"] for s in row.removed) == len(expected[row.doc_id])
+            assert all(s["first_id"] <= row.doc_id for s in row.removed)
+
+
 def test_license_texts_match_in_other_spellings(spark):
     isc = next(text for name, text in license_scan.KNOWN_TEXTS if name == "ISC" and len(text) > 100)
     texts = ["Copyright (c) 2020 A. Name\n\n" + isc.replace("License", "LICENCE").replace(",", " -"), "Some text.\nreleased under the  MIT licence!",
