@@ -66,6 +66,12 @@ OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""),
 )
 
+_YEAR = r"((19|20)\d\d|yyyy|year)\b"
+#: A line that says who holds the copyright, not one of a sentence about copyright.
+_OWNER_LINE = (rf"^[^\p{{L}}\p{{N}}]*(copyright[^\p{{L}}\p{{N}}]*(\(c\)|©|{_YEAR})|\(c\)[^\p{{L}}\p{{N}}]*{_YEAR}|©)")
+#: The same without a sign or year: a line between blank ones.
+_OWNER_PARAGRAPH = r"(\A|\n[^\S\n]*\n)[^\p{L}\p{N}\n]*copyright\b[^\n]*(?=\n[^\S\n]*\n|\s*\z)"
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of ``text`` in lower case and one spelling, words separated by one space.
@@ -74,7 +80,7 @@ def canonical_lines(text: Column) -> Column:
     """
     def plain(line: Column) -> Column:
         words = F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
-        return F.when(line.rlike(r"^[^\p{L}\p{N}]*(copyright\b|\(c\)|©)"), "").otherwise(words)
+        return F.when(line.rlike(_OWNER_LINE), "").otherwise(words)
 
     def spelled(line: Column) -> Column:
         usual = line
@@ -82,7 +88,7 @@ def canonical_lines(text: Column) -> Column:
             usual = F.regexp_replace(usual, rf"\b{variant}\b", word)
         return F.when(line.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b"), usual).otherwise(line)
 
-    lines = F.transform(F.split(F.lower(text), "\n"), plain)
+    lines = F.transform(F.split(F.regexp_replace(F.lower(text), _OWNER_PARAGRAPH, "$1"), "\n"), plain)
     return F.coalesce(F.transform(F.filter(lines, lambda line: line != ""), spelled), F.array().cast("array<string>"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -127,3 +128,16 @@ def test_license_texts_match_in_other_spellings(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id int, text string, license string")
     got = sorted(map(tuple, license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()))
     assert got == [(0, "ISC", []), (1, None, ["MIT"]), (2, None, []), (3, None, []), (4, None, []), (5, None, [])]
+
+
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+
+
+def test_license_texts_match_at_any_line_width(spark):
+    full = [(name, text) for name, text in license_scan.KNOWN_TEXTS if len(text) > 100]
+    owners = ["Copyright (c) 2020 A. Name", "(C) 2020 A. Name", "© A. Name", "Copyright A. Name", "Copyright <year> <owner>"]
+    rows = [(name, wrapped(text, width).replace("\n\n", f"\n\n{owners[width % 5]}\n\n", 1)) for name, text in full for width in range(20, 120)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id int, text string")
+    got = {r.doc_id: r.text_license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert got == {k: name for k, (name, _) in enumerate(rows)}
