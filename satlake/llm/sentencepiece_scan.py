@@ -282,11 +282,11 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     whole = rows.where(~long_).select("id", F.lit(0).alias("chunk"), "text", F.lit("").alias("ahead"),
                                       F.lit(0).alias("taken"), F.lit(0).alias("over"))
 
+    # The keys are random, so they are written before anything is shuffled by them: a task that runs again draws others.
     chunks = tx.stage(rows.where(long_).mapInArrow(
-        _cutter(pieces.longest), f"id {id_type}, row string, chunk int, behind string, text string, ahead string")
-        .repartition("row", "chunk"), "text-chunks")
+        _cutter(pieces.longest), f"id {id_type}, row string, chunk int, behind string, text string, ahead string"), "text-chunks")
     matrix = "matrix array<double>, before array<int>, after array<int>"
-    matrices = tx.stage(chunks.select("row", "chunk", "behind", "text", "ahead").mapInArrow(
+    matrices = tx.stage(chunks.select("row", "chunk", "behind", "text", "ahead").repartition("row", "chunk").mapInArrow(
         _transfers(model), f"row string, chunk int, {matrix}"), "chunk-matrices").withColumn(
         "block", F.floor(F.col("chunk") / BLOCK_CHUNKS).cast("int"))
     products = matrices.groupBy("row", "block").applyInPandas(_block_product, f"row string, block int, {matrix}")
