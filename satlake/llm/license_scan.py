@@ -6,6 +6,9 @@ spellings no longer differ) and hashed; equal digests mean the same license.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +68,11 @@ LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
 OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""),
 )
+#: Titles that may stand above the short licenses, or be left out.
+TITLES = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License", "The ISC License"),
+          "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "BSD License"),
+          "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "BSD License")}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
 
 _YEAR = r"((19|20)\d\d|yyyy|year)\b"
 #: A line that says who holds the copyright, not one of a sentence about copyright.
@@ -72,6 +80,9 @@ _OWNER_LINE = (rf"^[^\p{{L}}\p{{N}}]*(copyright[^\p{{L}}\p{{N}}]*(\(c\)|©|{_YEA
 #: The same without a sign or year: a line between blank ones.
 _OWNER_PARAGRAPH = r"(\A|\n[^\S\n]*\n)[^\p{L}\p{N}\n]*copyright\b[^\n]*(?=\n[^\S\n]*\n|\s*\z)"
 
+#: The name that a BSD license protects differs from owner to owner.
+_ENDORSERS = r"\b(neither the name) .{1,200}? (?=nor the names of )"
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of ``text`` in lower case and one spelling, words separated by one space.
@@ -94,11 +105,35 @@ def canonical_lines(text: Column) -> Column:
 
 def _digest(lines: Column) -> Column:
     """Digest of a text given as canonical lines; null without any."""
-    return F.when(F.size(lines) > 0, F.sha2(F.array_join(lines, " "), 256))
+    return F.when(F.size(lines) > 0, F.sha2(F.regexp_replace(F.array_join(lines, " "), _ENDORSERS, "$1"), 256))
+
+
+def _forms(license_: str, text: str) -> set[str]:
+    """``text`` and the other forms in which a license is usually given."""
+    if license_ in TITLES and len(text) > 500:
+        body = re.sub(r"\A[^\n]* License\n", "", text)
+        bodies = {body, re.sub(r"(?m)^\s*\d\. ", "", body), *_numbered(body)}
+        return {f"{title}\n{reserved}\n{b}" for title in ("", *TITLES[license_]) for reserved in ("", "All rights reserved.") for b in bodies}
+    terms, end, _ = text.partition(_TERMS_END)
+    return {text, terms, terms + end}
+
+
+def _numbered(text: str) -> list[str]:
+    """``text`` with numbers for the bullets of its list, if it has one."""
+    first, *items = re.split(r"(?m)^\s*\* ", text)
+    return ["".join([first, *(f"{k}. {item}" for k, item in enumerate(items, 1))])] if items else []
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The license texts that come with the package, as (license, text); a file is named after its license."""
+    files = resources.files("satlake.llm").joinpath("license_texts").iterdir()
+    return sorted((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
 
 
-def known_licenses(spark, texts=KNOWN_TEXTS) -> DataFrame:
-    """The known texts as a table (license, text)."""
+def known_licenses(spark, texts=None) -> DataFrame:
+    """``texts`` as a table (license, text); by default all known notices and license texts in their usual forms."""
+    if texts is None:
+        texts = sorted({(name, form) for name, text in [*KNOWN_TEXTS, *full_texts()] for form in _forms(name, text)})
     return spark.createDataFrame(list(texts), "license string, text string")
 
 

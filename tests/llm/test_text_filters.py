@@ -141,3 +141,16 @@ def test_license_texts_match_at_any_line_width(spark):
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id int, text string")
     got = {r.doc_id: r.text_license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
     assert got == {k: name for k, (name, _) in enumerate(rows)}
+
+
+def test_whole_license_texts_are_known(spark):
+    texts = license_scan.full_texts()
+    assert {name for name, _ in texts} == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
+    bsd = next(text for name, text in texts if name == "BSD-3-Clause" and "*" in text)
+    mit = next(text for name, text in license_scan.KNOWN_TEXTS if name == "MIT" and len(text) > 100)
+    apache = next(text for name, text in texts if name == "Apache-2.0")
+    texts += [("BSD-3-Clause", "Copyright (c) 2020, A. Name\nAll rights reserved.\n\n" + bsd.replace("the copyright holder nor", "A. Name nor")),
+              ("MIT", mit.removeprefix("MIT License")), ("Apache-2.0", apache[:apache.index("APPENDIX")]), (None, apache[:5000])]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.text_license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert got == {k: name for k, (name, _) in enumerate(texts)}
