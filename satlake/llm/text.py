@@ -105,8 +105,8 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
-    """Find and hash the words of every text after lower-casing A-Z; a null text has none."""
+def find_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
+    """Find the words of every text after lower-casing A-Z, without hashing them; a null text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -122,7 +122,13 @@ def words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
     after[offsets[offsets > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, _hash_words(data, starts, ends))
+    return Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, np.zeros(0, np.uint64))
+
+
+def words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
+    """Find and hash the words of every text after lower-casing A-Z; a null text has none."""
+    found = find_words(texts, is_word)
+    return found._replace(hashes=_hash_words(found.data, found.starts, found.ends))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
