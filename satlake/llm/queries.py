@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from satlake.llm import (decontamination, jaccard_join, license_scan, quality_rules, sentencepiece_scan, site_quality,
-                         substring_dedup, warc)
+from satlake.llm import (decontamination, importance_sampling, jaccard_join, license_scan, nearest_neighbours, quality_rules,
+                         sentencepiece_scan, site_quality, substring_dedup, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC and list the archives' records."""
     return warc.archive_and_read(_table(spark, data_dir, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much it reads like the benchmark, and its rank if it is among the tenth that is drawn."""
+    return importance_sampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
