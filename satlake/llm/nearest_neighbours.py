@@ -3,8 +3,8 @@
 Every vector is projected to a few dimensions and shifted, several times with
 other directions and shifts.  Each time a Hilbert curve puts all vectors in an
 order in which close ones tend to be close.  Spark sorts the vectors along each
-curve and cuts them into blocks; a query is compared with the blocks around its
-own place on every curve.  The best of all curves are merged and ranked by the
+curve and cuts them into blocks; queries are compared with the blocks around their
+own places on every curve.  The best of all curves are merged and ranked by the
 exact product.
 
 How many blocks lie around a query is measured, not guessed: for a bounded
@@ -32,9 +32,11 @@ CURVES = 4
 AXES, BITS = 4, 15
 #: Vectors in a block along a curve.
 BLOCK = 4096
+#: Queries that are compared together, and blocks that one task compares them with.
+GROUP, WINDOW_BLOCKS = 2048, 64
 #: Queries whose true neighbours are looked up to set the width of the windows; a hash of the id decides which.
 SAMPLE_QUERIES = 128
-#: Queries compared with a block at a time.
+#: Queries multiplied with a block at a time.
 _SLICE = 512
 
 
@@ -96,6 +98,11 @@ def _curve_keys(dimensions: int, longest: float, seed: int):
     return add
 
 
+def _ranks(ids: pa.Array) -> np.ndarray:
+    """The place of each id among all of them."""
+    return np.argsort(np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable"))
+
+
 def _best(queries: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` vectors with the largest product for each query: row, column and score; ties go by ``order``."""
     rows, columns, scores = [], [], []
@@ -116,17 +123,35 @@ def _best(queries: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(scores)
 
 
-def _compare_blocks(k: int):
-    """A function for ``mapInArrow``: the best vectors of a block for each query of another."""
+def _compare_windows(k: int):
+    """A function for ``mapInArrow``: the best vectors of each window for its queries.
+
+    A window's rows come one after the other: first its queries, then the
+    blocks of vectors in it.  Only the best of a block are kept.
+    """
+    def merged(asked: pa.StructArray, best: list) -> pa.RecordBatch:
+        row, score = (np.concatenate([b[k] for b in best]) for k in (0, 2))
+        ids = pa.concat_arrays([b[1] for b in best])
+        by = np.lexsort((_ranks(ids), -score, row))
+        top = by[np.arange(len(row)) - np.searchsorted(row[by], row[by]) < k]
+        return pa.RecordBatch.from_arrays([asked.field("id").take(pa.array(row[top])), ids.take(pa.array(top)), pa.array(score[top])],
+                                          names=["query_id", "id", "score"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, best = None, []
         for batch in batches:
-            for i in range(len(batch)):
-                asked, block = batch.column("queries")[i].values, batch.column("block")[i].values
-                ids = block.field("id")
-                order = np.argsort(np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable"))
-                row, column, score = _best(_matrix(asked.field("vector")), _matrix(block.field("vector")), order, k)
-                yield pa.RecordBatch.from_arrays([asked.field("id").take(pa.array(row)), ids.take(pa.array(column)), pa.array(score)],
-                                                 names=["query_id", "id", "score"])
+            for block, members in zip(batch.column("block").to_pylist(), batch.column("members")):
+                members = members.values
+                if block is None:
+                    if best:
+                        yield merged(asked, best)
+                    asked, queries, best = members, _matrix(members.field("vector")), []
+                else:
+                    ids = members.field("id")
+                    row, column, score = _best(queries, _matrix(members.field("vector")), _ranks(ids), k)
+                    best.append((row, ids.take(pa.array(column)), score))
+        if best:
+            yield merged(asked, best)
     return compare
 
 
@@ -135,8 +160,7 @@ def _compare_all(ids: list, queries: np.ndarray, id_type: pa.DataType, k: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                order = np.argsort(np.argsort(batch.column("id").to_numpy(zero_copy_only=False), kind="stable"))
-                row, column, score = _best(queries, _matrix(batch.column("vector")), order, k)
+                row, column, score = _best(queries, _matrix(batch.column("vector")), _ranks(batch.column("id")), k)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, id_type).take(pa.array(row)), batch.column("id").take(pa.array(column)),
                                                   pa.array(score)], names=["query_id", "id", "score"])
     return compare
@@ -205,12 +229,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                                  F.expr(f"(size - 1) div {BLOCK}").alias("last")), "places-on-curves")
     width = _window(places, indexed, asked, k, recall, result)
 
-    packed = lambda rows, name: rows.groupBy("curve", "block", "last").agg(F.collect_list(F.struct("id", "vector")).alias(name))
-    blocks = packed(places.where("not is_query").join(indexed.select("id", "vector"), "id"), "members")
-    around = F.explode(F.sequence(F.greatest(F.col("block") - width, F.lit(0)), F.least(F.col("block") + width, F.col("last"))))
-    asking = packed(places.where("is_query").join(asked, "id"), "queries").select("curve", "queries", around.alias("block"))
-    pairs = asking.join(blocks, ["curve", "block"]).select("queries", F.col("members").alias("block"))
-    found = pairs.mapInArrow(_compare_blocks(k + 1), result).distinct()
+    # Queries that are close on a curve form a group, which needs the blocks around all of them.
+    nth = numbered(places.where("is_query").select("curve", "id", "block", "last"), ["block", "id"], "curve")
+    grouped = nth.withColumn("group", F.expr(f"position div {GROUP}"))
+    reach = grouped.groupBy("curve", "group").agg(F.greatest(F.min("block") - width, F.lit(0)).alias("start"),
+                                                  F.least(F.max("block") + width, F.max("last")).alias("end"))
+    part = F.expr(f"(block - start) div {WINDOW_BLOCKS}").alias("part")
+    members = F.collect_list(F.struct("id", "vector")).alias("members")
+    blocks = places.where("not is_query").join(indexed.select("id", "vector"), "id").groupBy("curve", "block").agg(members)
+    needed = reach.select("curve", "group", "start", F.explode(F.sequence("start", "end")).alias("block"))
+    window = ["curve", "group", "part"]
+    data = needed.join(blocks, ["curve", "block"]).select("curve", "group", part, "block", "members")
+    asking = (grouped.join(asked, "id").groupBy("curve", "group").agg(members).join(reach, ["curve", "group"])
+              .select("curve", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(end - start) div {WINDOW_BLOCKS}"))).alias("part"),
+                      F.lit(None).cast("long").alias("block"), "members"))
+    windows = asking.unionByName(data).repartition(*window).sortWithinPartitions(*window, F.col("block").asc_nulls_first())
+    found = windows.select("block", "members").mapInArrow(_compare_windows(k + 1), result).distinct()
     best = _first(found, k + 1, "query_id", F.col("score").desc(), "id").drop("_nth")
     each = best.join(indexed.select("id", "ids"), "id").select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
     return _first(each, k, "query_id", F.col("score").desc(), "id").select(
