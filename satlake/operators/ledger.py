@@ -12,19 +12,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from satlake.operators import tables
+from satlake.session import stage
 
 COINBASE_PREV_HASH = "0" * 64
 
+#: Order that picks a transaction's copy: lowest height, then the block hash that sorts first, lowest position and line.
+COPY_ORDER = ["height", "block_hash", "tx_index", "line_no"]
+
+#: Copies to leave out that are sent to every executor at most (about 50 bytes each).
+BROADCAST_COPIES = 1_000_000
+
+#: Words of 64 bits in the filter of spent outpoints at most (about 100 MB in every executor).
+FILTER_WORDS = 1 << 22
+
+
+def _copy_number():
+    return F.row_number().over(Window.partitionBy("tx_hash").orderBy(*COPY_ORDER))
+
 
 def ledger_transactions(txs: DataFrame) -> DataFrame:
-    """Each ``tx_hash`` once: the copy at the lowest height.
+    """Each ``tx_hash`` once: the copy that comes first in :data:`COPY_ORDER`.
 
-    Ties (the same height in several lines) go to the block whose hash sorts
-    first, then the lowest position and line.  The window partitions by
-    ``tx_hash``; joins on the transaction hash downstream can reuse it.
+    Whole rows are shuffled by ``tx_hash``.  This suits rows that carry few
+    columns; for nested transactions see :func:`ledger_of_written`.
     """
-    w = Window.partitionBy("tx_hash").orderBy("height", "block_hash", "tx_index", "line_no")
-    return txs.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    return txs.withColumn("_copy", _copy_number()).where(F.col("_copy") == 1).drop("_copy")
+
+
+def ledger_of_written(txs: DataFrame) -> DataFrame:
+    """Each ``tx_hash`` once, as :func:`ledger_transactions`, without moving the transactions.
+
+    ``txs`` is read from a written table, where ``line_no`` and ``tx_index``
+    name a copy.  Only these, the hash and what ranks copies are shuffled.  The
+    copies that lose, few unless most of the file is repeated, are written down and
+    left out wherever ``txs`` is read.  Up to :data:`BROADCAST_COPIES` of them go
+    to every executor; with more, Spark chooses how to join.
+    """
+    lost = stage(txs.select("tx_hash", *COPY_ORDER).withColumn("_copy", _copy_number()).where(F.col("_copy") > 1)
+                 .select("line_no", "tx_index"), "repeated-transactions")
+    few = lost.limit(BROADCAST_COPIES + 1).count() <= BROADCAST_COPIES
+    return txs.join(F.broadcast(lost) if few else lost, ["line_no", "tx_index"], "left_anti")
 
 
 def resolve_inputs(refs: DataFrame, outs: DataFrame, how: str = "inner") -> DataFrame:
@@ -66,6 +93,42 @@ def output_history(ledger_outputs: DataFrame, prior_outputs: DataFrame | None =
             .select("tx_hash", "output_index", "h.*"))
 
 
+def possibly_spent(outs: DataFrame, inputs: DataFrame, max_words: int = FILTER_WORDS) -> DataFrame:
+    """Rows of ``outs`` that some row of ``inputs`` may spend: all that one does, and a few more.
+
+    Every spent outpoint sets two bits in one of many 64-bit words (a blocked
+    Bloom filter).  The words go to all executors, so outputs without their
+    bits are dropped where they are read and never shuffled.  With more spends
+    than ``max_words`` can tell apart, every output stays.
+    """
+    spends = inputs.count()
+    if spends > 16 * max_words:
+        return outs
+    words = 1 << min(max_words.bit_length() - 1, (spends // 4).bit_length())
+
+    def mark(tx_hash: str, index: str):
+        h = F.xxhash64(tx_hash, F.col(index).cast("long"))
+        bit = lambda shift: F.expr(f"shiftleft(1L, int(_h >> {shift} & 63))")
+        return h, F.expr(f"_h & {words - 1}L"), bit(40).bitwiseOR(bit(50))
+
+    h, word, bits = mark("prev_tx_hash", "prev_output_index")
+    filled = (inputs.select(h.alias("_h")).select(word.alias("_word"), bits.alias("_bits"))
+              .groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    h, word, bits = mark("tx_hash", "output_index")
+    # At most ``max_words`` rows of two numbers.
+    return (outs.withColumn("_h", h).withColumn("_word", word).withColumn("_bits", bits).join(F.broadcast(filled), "_word")
+            .where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")).select(*outs.columns))
+
+
+def resolve_spends(inputs: DataFrame, ledger_outputs: DataFrame, prior_outputs: DataFrame) -> DataFrame:
+    """:func:`resolve_with_history` for inputs that spend a small part of a long history, which is cut down first.
+
+    ``inputs`` is read twice, so it should come from a written table.
+    """
+    history = output_history(possibly_spent(ledger_outputs, inputs), possibly_spent(prior_outputs, inputs))
+    return resolve_with_history(inputs, history)
+
+
 def ledger_inputs(ledger: DataFrame, *extra: str) -> DataFrame:
     """One row per input of the ledger, coinbase included."""
     return (ledger.select("tx_hash", "height", F.col("block_time").alias("time"), *extra,

@@ -43,10 +43,13 @@ def _txs(spark: SparkSession, data_dir: str, detail: bool = False, **kw) -> Data
     return tables.transactions(_decoded(spark, data_dir, detail, **kw))
 
 
-def _ledger(spark: SparkSession, data_dir: str, detail: bool = False, staged: bool = True, **kw) -> DataFrame:
-    """The ledger; ``staged`` writes it once so that every branch of a query reads the same copy."""
-    led = ledger.ledger_transactions(_txs(spark, data_dir, detail, **kw))
-    return jobs.stage(led, "ledger") if staged else led
+def _written_txs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the block file, written once so that every branch of a query reads the same copy."""
+    return jobs.stage(_txs(spark, data_dir), "transactions")
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_of_written(_written_txs(spark, data_dir))
 
 
 PRIOR_OUTPUTS_SCHEMA = exports.TABLE_SCHEMAS["outputs"]
@@ -70,8 +73,7 @@ def _resolved(spark: SparkSession, data_dir: str, led: DataFrame | None = None,
     """Ledger inputs resolved against the ledger's outputs and the earlier export."""
     led = led if led is not None else _ledger(spark, data_dir)
     outs = outs if outs is not None else ledger.ledger_outputs(led)
-    hist = ledger.output_history(outs, prior_outputs(spark, data_dir))
-    return ledger.resolve_with_history(ledger.ledger_inputs(led), hist)
+    return ledger.resolve_spends(ledger.ledger_inputs(led), outs, prior_outputs(spark, data_dir))
 
 
 def _labelled_outputs(led: DataFrame) -> DataFrame:
@@ -334,11 +336,17 @@ def daily_ledger_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coinbase_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.coinbase_rewards(_ledger(spark, data_dir, detail=True, witness=False, staged=False))
+    """Per block of the ledger: what its miner earned, where that went and the pool's tag."""
+    txs = _txs(spark, data_dir, detail=True, witness=False)
+    # Only the arrays of coinbase transactions move when copies are ranked.
+    first = {c: F.when(F.col("tx_index") == 0, F.col(c)) for c in ("inputs", "outputs")}
+    return analytics.coinbase_rewards(ledger.ledger_transactions(
+        txs.select("tx_hash", *ledger.COPY_ORDER, "block_time", *(c.alias(name) for name, c in first.items()))))
 
 
 def transaction_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.transaction_sizes(_ledger(spark, data_dir, staged=False))
+    txs = _txs(spark, data_dir).select("tx_hash", *ledger.COPY_ORDER, "is_segwit", "total_size", "stripped_size")
+    return tables.transaction_sizes(ledger.ledger_transactions(txs))
 
 
 def fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,38 +367,43 @@ def fee_rate_percentiles_by_block(spark: SparkSession, data_dir: str) -> DataFra
 def coinbase_maturity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends of freshly mined coins in the block file and the later download near the tip, taken as one ledger."""
     tip = blocks.decoded_block_file(spark, tip_file(data_dir), detail=False)
-    txs = tables.transactions(_decoded(spark, data_dir).unionByName(tip))
-    led = jobs.stage(ledger.ledger_transactions(txs), "ledger")
+    # Lines of the later download get numbers below 0, so that no two lines share one.
+    both = _decoded(spark, data_dir).unionByName(tip.withColumn("line_no", -F.col("line_no")))
+    led = ledger.ledger_of_written(jobs.stage(tables.transactions(both), "transactions"))
     return analytics.immature_coinbase_spends(led, ledger.ledger_inputs(led))
 
 
 def rbf_signaling_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rbf_signaling_share(_ledger(spark, data_dir, staged=False))
+    return analytics.rbf_signaling_share(_ledger(spark, data_dir))
 
 
 def segwit_share_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.segwit_share_by_block(_ledger(spark, data_dir, staged=False))
+    txs = _txs(spark, data_dir).select("tx_hash", *ledger.COPY_ORDER, "is_segwit", "total_size", "stripped_size")
+    return analytics.segwit_share_by_block(ledger.ledger_transactions(txs))
 
 
 def script_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.script_type_mix(ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False)))
+    return analytics.script_type_mix(ledger.ledger_output_scripts(_ledger(spark, data_dir)))
 
 
 def op_return_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.op_return_payloads(ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False)))
+    return analytics.op_return_payloads(ledger.ledger_output_scripts(_ledger(spark, data_dir)))
 
 
 def oversized_witness_items(spark: SparkSession, data_dir: str, min_bytes: int = 10_000) -> DataFrame:
     """Witness items of at least ``min_bytes`` (embedded files and the like), with their first 16 bytes."""
-    led = _ledger(spark, data_dir, detail=False, witness=True, staged=False)
-    items = tables.witness_items(led, "height", "block_time")
-    return (items.where(F.col("item_length") >= min_bytes)
-            .select("tx_hash", "input_index", "item_index", "item_length", "height", "block_time",
-                    F.lower(F.hex(F.substring("item", 1, 16))).alias("head")))
+    txs = _txs(spark, data_dir, witness=True)
+    # Items are reduced to what is returned before copies are ranked, so that no witness data moves.
+    large = F.filter(F.flatten(F.transform("inputs", lambda i, n: F.transform(i["witness"], lambda item, k: F.struct(
+        n.alias("input_index"), k.alias("item_index"), F.length(item).alias("item_length"),
+        F.lower(F.hex(F.substring(item, 1, 16))).alias("head"))))), lambda item: item["item_length"] >= min_bytes)
+    led = ledger.ledger_transactions(txs.select("tx_hash", *ledger.COPY_ORDER, "block_time", large.alias("large")))
+    return (led.select("tx_hash", "height", "block_time", F.explode("large").alias("item"))
+            .select("tx_hash", "item.input_index", "item.item_index", "item.item_length", "height", "block_time", "item.head"))
 
 
 def double_spend_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.double_spend_check(ledger.ledger_inputs(_ledger(spark, data_dir, staged=False)))
+    return analytics.double_spend_check(ledger.ledger_inputs(_ledger(spark, data_dir)))
 
 
 def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +414,7 @@ def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_payees_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct paid labels per UTC day (HyperLogLog++, about 1% error)."""
-    outs = ledger.ledger_outputs(_ledger(spark, data_dir, staged=False))
+    outs = ledger.ledger_outputs(_ledger(spark, data_dir))
     return (outs.where(F.col("output_value") > 0)
             .groupBy(F.to_date("block_time").alias("day"))
             .agg(F.approx_count_distinct("output_address", rsd=0.01).alias("payees")))
@@ -409,7 +422,7 @@ def approx_distinct_payees_daily(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive output values per UTC day."""
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
     q = F.percentile_approx("output_value", [0.5, 0.9, 0.99], 10_000)
     return (outs.where(F.col("output_value") > 0)
             .groupBy(F.to_date("block_time").alias("day"))
@@ -462,7 +475,7 @@ def pubkeys_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_output_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
     return watch.output_hits(entries, outs)
 
 
@@ -473,7 +486,7 @@ def watchlist_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = spark.read.parquet(f"{data_dir}/watch_keys.parquet")
-    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir, staged=False))
+    outs = ledger.ledger_output_scripts(_ledger(spark, data_dir))
     return watch.key_activity(keys, outs)
 
 
@@ -492,14 +505,14 @@ def common_input_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_clusters_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses presumed to share an owner: spent together, or paid as change."""
-    outs, history, resolved = jobs.resolved_ledger(_txs(spark, data_dir), prior_outputs(spark, data_dir))
+    outs, history, resolved = jobs.resolved_ledger(_written_txs(spark, data_dir), prior_outputs(spark, data_dir))
     return owners.owner_clusters(outs, resolved, history)
 
 
 def watchlist_taint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unspent outputs holding value that passed through watched addresses, however many payments ago."""
     entries = watch.valid_watch_entries(spark.read.parquet(f"{data_dir}/watch_addresses.parquet"))
-    _, history, resolved = jobs.resolved_ledger(_txs(spark, data_dir), prior_outputs(spark, data_dir))
+    _, history, resolved = jobs.resolved_ledger(_written_txs(spark, data_dir), prior_outputs(spark, data_dir))
     return taint.tainted_outputs(ledger.unspent_outputs(history, resolved), resolved, entries)
 
 
