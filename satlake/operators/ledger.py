@@ -129,6 +129,22 @@ def resolve_spends(inputs: DataFrame, ledger_outputs: DataFrame, prior_outputs:
     return resolve_with_history(inputs, history)
 
 
+def resolve_stored(inputs: DataFrame, ledger_outputs: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`resolve_with_history` with a stored history that stays where it is.
+
+    ``stored`` is read from a :class:`satlake.sources.outpoint_store.OutpointStore`;
+    ``ledger_outputs`` has one row for each outpoint and wins over it.
+    """
+    own = resolve_with_history(inputs, ledger_outputs.withColumn("source", F.lit("block")))
+    old = stored.select(F.col("tx_hash").alias("_s_tx"), F.col("output_index").alias("_s_idx"), F.col("output_value").alias("_value"),
+                        F.col("output_address").alias("_address"))
+    both = own.join(old, (F.col("prev_tx_hash") == F.col("_s_tx")) & (F.col("prev_output_index") == F.col("_s_idx")), "left")
+    known = F.col("source").isNotNull()
+    return both.select(*inputs.columns, F.coalesce("input_value", "_value").alias("input_value"),
+                       F.when(known, F.col("input_address")).otherwise(F.col("_address")).alias("input_address"),
+                       F.when(known, F.col("source")).when(F.col("_s_tx").isNotNull(), "prior").alias("source"))
+
+
 def ledger_inputs(ledger: DataFrame, *extra: str) -> DataFrame:
     """One row per input of the ledger, coinbase included."""
     return (ledger.select("tx_hash", "height", F.col("block_time").alias("time"), *extra,

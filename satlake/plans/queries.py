@@ -23,6 +23,7 @@ from satlake.operators import analytics, blocks, chain, flows, graph, ledger, ow
 from satlake.plans import jobs
 from satlake.session import scratch_path
 from satlake.sources import exports, raw_blocks
+from satlake.sources.outpoint_store import OutpointStore
 
 # ---------------------------------------------------------------- inputs
 
@@ -242,6 +243,16 @@ def main_chain_ledger(spark: SparkSession, data_dir: str, dst: str | None = None
     return jobs.main_chain_ledger(spark, tip_file(data_dir), dst or scratch_path(spark, "main-chain-ledger"))
 
 
+def ledger_versions(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Two downloads added to a stored ledger one after the other: what each table of each version holds."""
+    dst = dst or scratch_path(spark, "ledger-versions")
+    history = OutpointStore(spark, f"{dst}/history")
+    history.add(prior_outputs(spark, data_dir))
+    for download in (block_file(data_dir), tip_file(data_dir)):
+        jobs.grow_ledger(spark, download, f"{dst}/ledger", history)
+    return jobs.version_totals(spark, f"{dst}/ledger")
+
+
 def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height ranges of the download near the tip that are missing or broken and must be fetched again."""
     decoded = blocks.decoded_block_file(spark, tip_file(data_dir), detail=False)
