@@ -32,7 +32,8 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     """Lines that cannot be decoded: ``(line_no, height, reason)``.
 
     Reasons, first failure wins: ``no_hex``, ``bad_height``, ``odd_length``,
-    ``bad_hex``, ``truncated``.  Bytes after the last transaction are not a
+    ``bad_hex``, ``truncated``, and ``bad_value`` for an amount of 2^63 or more,
+    which no value column can hold.  Bytes after the last transaction are not a
     failure, and blank lines are not rows.
     """
     return decoded.where(F.col("error").isNotNull()).select(

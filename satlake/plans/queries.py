@@ -23,6 +23,7 @@ from satlake.operators import analytics, blocks, chain, flows, graph, ledger, ow
 from satlake.plans import jobs
 from satlake.session import scratch_path
 from satlake.sources import exports, raw_blocks
+from satlake.sources.block_archive import BlockArchive
 from satlake.sources.outpoint_store import OutpointStore
 
 # ---------------------------------------------------------------- inputs
@@ -253,6 +254,17 @@ def ledger_versions(spark: SparkSession, data_dir: str, dst: str | None = None)
     return jobs.version_totals(spark, f"{dst}/ledger")
 
 
+def block_archive(spark: SparkSession, data_dir: str, start: int | None = None, n: int | None = None,
+                  dst: str | None = None) -> DataFrame:
+    """Two downloads merged into one archive, and the blocks of a height range read from it (all by default)."""
+    archive = BlockArchive(spark, dst or scratch_path(spark, "block-archive"))
+    for download in (block_file(data_dir), tip_file(data_dir)):
+        archive.add(download)
+    return archive.read(start, n).select(
+        "block_hash", "height", "prev_hash", seconds_to_timestamp("time_seconds").alias("block_time"), "tx_count",
+        F.length("raw").cast("long").alias("block_bytes"), F.sha2("raw", 256).alias("content_sha256"))
+
+
 def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height ranges of the download near the tip that are missing or broken and must be fetched again."""
     decoded = blocks.decoded_block_file(spark, tip_file(data_dir), detail=False)
