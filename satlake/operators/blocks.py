@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from satlake.functions.times import seconds_to_timestamp
 from satlake.operators.decode import decode_blocks
 from satlake.session import ship_package
-from satlake.sources.raw_blocks import parse_block_lines, read_block_lines
+from satlake.sources.raw_blocks import parse_block_lines, read_block_lines, write_in_order
 
 
 def decoded_block_file(spark: SparkSession, path: str, fmt: str = "parquet", detail: bool = True,
@@ -187,4 +187,4 @@ def clean_block_lines(decoded: DataFrame, start: int | None = None, n: int = 500
 
 def write_clean_block_file(lines: DataFrame, path: str) -> None:
     """Write ``(height, line)`` rows as one text file ascending by height, replacing ``path``."""
-    lines.orderBy("height").select("line").coalesce(1).write.mode("overwrite").text(path)
+    write_in_order(lines, "height", path)

@@ -210,7 +210,8 @@ def collect_block_range(spark: SparkSession, data_dir: str, start: int | None =
                         dst: str | None = None) -> DataFrame:
     """Write the clean block file of a height range and return its lines as read back."""
     dst = dst or scratch_path(spark, "block-range")
-    lines = blocks.clean_block_lines(_decoded(spark, data_dir, keep_raw=True), start, n)
+    decoded = jobs.stage(_decoded(spark, data_dir, keep_raw=True).drop("txs"), "raw-blocks")
+    lines = blocks.clean_block_lines(decoded, start, n)
     blocks.write_clean_block_file(lines, dst)
     back = spark.read.text(dst)
     return back.select(F.split("value", " ", 2)[0].cast("long").alias("height"), F.col("value").alias("line"))

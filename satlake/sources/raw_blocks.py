@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from satlake.session import checkpoint_root
+
 #: Reasons a line is set aside, in the order they are checked.
 LINE_REASONS = ("no_hex", "bad_height", "odd_length", "bad_hex", "truncated")
 
@@ -24,8 +26,8 @@ def read_block_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     offset), so it never depends on how pieces are grouped into tasks.  For
     Parquet a piece is a file and the index is the reader's row index; for text
     a piece is a file split and the index comes from the split's consecutive
-    row ids.  The piece table has one row per file or split, so it is
-    broadcast.
+    row ids.  Lines of Parquet files are counted from the files' footers, so the
+    lines themselves are read once; text has to be read to be counted.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path).select(
@@ -44,14 +46,14 @@ def read_block_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             F.monotonically_increasing_id().alias("_mono"),
         )
         firsts = raw.groupBy("_file", "_start").agg(F.min("_mono").alias("_first"))
-        df = (raw.join(F.broadcast(firsts), ["_file", "_start"])
+        df = (raw.join(firsts, ["_file", "_start"])
               .select("line", "_file", "_start", (F.col("_mono") - F.col("_first")).alias("_row")))
     else:
         raise ValueError(f"unknown format {fmt!r}")
     counts = df.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (df.join(F.broadcast(offsets), ["_file", "_start"])
+    return (df.join(offsets, ["_file", "_start"])
             .select((F.col("_off") + F.col("_row") + 1).alias("line_no"), "line"))
 
 
@@ -97,16 +99,18 @@ def read_raw_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return parsed.where(F.col("reason").isNull()).select("height", "raw")
 
 
-def write_raw_blocks(blocks: DataFrame, path: str) -> None:
-    """Write ``(height, raw)`` rows as one ``<height> <hex>`` text file, ascending by height.
+def write_in_order(lines: DataFrame, order: str, path: str) -> None:
+    """Write the column ``line`` as one text file, ascending by ``order``, replacing ``path``.
 
-    The file replaces any earlier output at ``path``.  Rows are range
-    partitioned by height and written by one task per range, so the sort is
-    distributed; ``coalesce(1)`` keeps the single file in height order.
+    All tasks take part in the sort.  Its result is checkpointed range by
+    range; a single task then only copies the ranges to the file, one after the other.
     """
-    lines = blocks.select(
-        "height",
-        F.concat_ws(" ", F.col("height").cast("string"), F.lower(F.hex("raw"))).alias("value"),
-    )
-    (lines.orderBy("height").select("value").coalesce(1)
-     .write.mode("overwrite").text(path))
+    checkpoint_root(lines.sparkSession)
+    ordered = lines.orderBy(order).select("line").checkpoint()
+    ordered.coalesce(1).write.mode("overwrite").text(path)
+
+
+def write_raw_blocks(blocks: DataFrame, path: str) -> None:
+    """Write ``(height, raw)`` rows as one ``<height> <hex>`` text file, ascending by height, replacing ``path``."""
+    line = F.concat_ws(" ", F.col("height").cast("string"), F.lower(F.hex("raw")))
+    write_in_order(blocks.select("height", line.alias("line")), "height", path)

@@ -73,6 +73,11 @@ def test_outputs_table_labels(spark, folder, model):
     assert got == exp
 
 
+def test_output_scripts(spark, folder, model):
+    got = spark_bag(q.output_scripts(spark, folder), ["tx_hash", "output_index", "value", "script_length", "script"])
+    assert got == bag((t.tx_hash, i, o.value, len(o.script), bytes(o.script)) for t in model.all_txs for i, o in enumerate(t.outputs))
+
+
 def test_script_templates(spark, folder, model):
     got = spark_bag(q.script_addresses_template(spark, folder), ["tx_hash", "output_index", "script_type", "address"])
 
