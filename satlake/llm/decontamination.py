@@ -20,8 +20,8 @@ from satlake.llm import text as tx
 from satlake.session import ship_package
 
 WINDOW = 10
-#: Characters of benchmark text that one pass over the texts looks for.
-PASS_CHARS = 32 << 20
+#: Characters of benchmark text that one pass over the texts looks for; its table takes some 50 bytes for each.
+PASS_CHARS = 4 << 20
 
 _ADDED = "n_words long, hit_words array<struct<first:int,end:int>>, hit_chars array<struct<start:int,end:int>>, " \
          "hit_items array<string>"

@@ -27,12 +27,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from satlake.llm import text as tx
 from satlake.operators.graph import connected_components
 from satlake.session import ship_package
 
 ORDERS = 2
+#: Bits of a set's name.  Sets that happen to share a name are compared with each other, whatever their shingles.
+NAME_BITS = 48
 #: Share of all shingle hashes that step 2 counts.
 COUNTED_SHARE = 0.25
 #: Most frequent shingles known to every executor, 16 bytes each.
@@ -59,9 +62,9 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return np.array([tx.mix(shingles ^ seed).sum(dtype=np.uint64) for seed in _SEEDS[:2]], np.uint64).tobytes()
 
 
-def _node(set_id: bytes) -> int:
-    """A 48-bit name of a set."""
-    return int.from_bytes(set_id[:6], "little")
+def _node(set_id: bytes, bits: int) -> int:
+    """A short name of a set, which another set may have too."""
+    return int.from_bytes(set_id[:8], "little") & ((1 << bits) - 1)
 
 
 def _longs(rows: list[np.ndarray]) -> pa.Array:
@@ -71,7 +74,7 @@ def _longs(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
 
 
-def _shingler(size: int, share: float):
+def _shingler(size: int, share: float, name_bits: int):
     """A function for ``mapInArrow``: (id, text) to (id, set_id, node, n_shingles, shingles below ``share``)."""
     limit = np.uint64(int(share * 2**32) * 2**32 - 1)
 
@@ -80,7 +83,7 @@ def _shingler(size: int, share: float):
             sets = list(_shingle_sets(batch.column("text"), size))
             ids = [_set_id(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(ids, pa.binary()), pa.array(map(_node, ids), pa.int64()),
+                [batch.column("id"), pa.array(ids, pa.binary()), pa.array([_node(i, name_bits) for i in ids], pa.int64()),
                  pa.array(map(len, sets), pa.int64()), _longs([s[s <= limit] for s in sets])],
                 names=["id", "set_id", "node", "n_shingles", "shingles"])
     return run
@@ -193,9 +196,12 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         F.col("node").alias("u"), F.col("hub").alias("v")).distinct(), "prefix-edges")
     nodes = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct()
     labels = connected_components(nodes, edges)
-    return (labels.groupBy((F.col("node") / ORDERS).cast("long").alias("node"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sort_array(F.collect_list("component")).alias("parts"))
-            .where(F.col("orders") == ORDERS).select("node", F.xxhash64("parts").alias("grouping")))
+    found = (labels.groupBy(F.expr(f"node div {ORDERS}").alias("node"))
+             .agg(F.count(F.lit(1)).alias("orders"), F.sort_array(F.collect_list("component")).alias("parts"))
+             .where(F.col("orders") == ORDERS).select("node", F.xxhash64("parts").alias("grouping")))
+    # Sets with the same name are one node, so no edge between them says that they belong together.
+    namesakes = sets.groupBy("node").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("node")
+    return found.union(namesakes.join(found, "node", "left_anti").select("node", F.xxhash64("node")))
 
 
 def _links(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +238,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, set_id binary, node long, n_shingles long, shingles array<long>"
-    sketched = tx.stage(rows.mapInArrow(_shingler(shingle_words, COUNTED_SHARE), schema), "shingle-sketches")
+    sketched = tx.stage(rows.mapInArrow(_shingler(shingle_words, COUNTED_SHARE, NAME_BITS), schema), "shingle-sketches")
     members = sketched.select("id", "set_id", "node", "n_shingles")
     sets = members.where("n_shingles > 0").groupBy("set_id", "node", "n_shingles").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
@@ -242,11 +248,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
               .where(F.col("node") == F.col("last")).groupBy("node").agg(F.count(F.lit(1)).alias("lonely")))
     spare = F.col("n_shingles") - F.floor((percent * F.col("n_shingles") + 99) / 100)
+    # Shingles of sets with the same name cannot be told apart here, so these sets stay open.
+    alone = F.count(F.lit(1)).over(Window.partitionBy("node")) == 1
     sets = tx.stage(sets.join(lonely, "node", "left").select(
-        "set_id", "first_id", "copies", (F.coalesce("lonely", F.lit(0)) <= spare).alias("open")), "shingle-sets")
+        "set_id", "first_id", "copies", (~alone | (F.coalesce("lonely", F.lit(0)) <= spare)).alias("open")), "shingle-sets")
 
     open_ids = _broadcast_if_small(sets.where("open").select(F.col("first_id").alias("id")))
-    full = tx.stage(rows.join(open_ids, "id", "left_semi").mapInArrow(_shingler(shingle_words, 1), schema)
+    full = tx.stage(rows.join(open_ids, "id", "left_semi").mapInArrow(_shingler(shingle_words, 1, NAME_BITS), schema)
                     .where("n_shingles > 0").drop("id"), "open-shingle-sets")
     links = tx.stage(_links(full, _candidates(full, percent), percent), "shingle-links")
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()

@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     WriterCommitMessage)
@@ -62,45 +62,85 @@ def _headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
-def _fields(warc: dict[str, str], http: dict[str, str]) -> dict:
+def _fields(warc: dict[str, str], http: dict[str, str], rest: int) -> dict:
     bare = lambda name: warc[name].strip("<>") if name in warc else None
     return {"record_type": warc.get("warc-type"), "record_id": bare("warc-record-id"), "target_uri": warc.get("warc-target-uri"),
             "refers_to": bare("warc-refers-to"), "payload_digest": warc.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            "payload_bytes": int(http["content-length"]) if "content-length" in http else None}
+            "payload_bytes": int(http["content-length"]) if http.get("content-length", "").isdigit() else rest}
+
+
+class _Text:
+    """The plain bytes of a file from one place on: as they are, or those of one gzip member."""
+
+    def __init__(self, file, head: bytes):
+        self.file, self.waiting, self.taken, self.plain = file, head, len(head), b""
+        self.unpacker = zlib.decompressobj(31) if head[:2] == b"\x1f\x8b" else None
+
+    def next(self, most: int) -> bytes:
+        """About ``most`` more bytes, none at the end."""
+        while not (self.unpacker and self.unpacker.eof):
+            if not self.waiting:
+                self.waiting = self.file.read(most)
+                self.taken += len(self.waiting)
+                if not self.waiting:
+                    break
+            if self.unpacker is None:
+                out, self.waiting = self.waiting, b""
+            else:
+                out = self.unpacker.decompress(self.waiting, most)
+                self.waiting = self.unpacker.unconsumed_tail
+            if out:
+                return out
+        return b""
+
+    def find_blank_line(self, start: int) -> int:
+        """Where the next blank line after ``start`` begins; the end of the bytes if there is none."""
+        while (at := self.plain.find(b"\r\n\r\n", start)) < 0:
+            more = self.next(_HEAD_BYTES)
+            if not more:
+                return len(self.plain)
+            self.plain += more
+        return at
 
 
 def read_records(file, with_payload: bool, wanted=lambda fields: True) -> Iterator[dict]:
-    """The wanted records of a file opened for reading at random places."""
+    """The wanted records of a file opened for reading at random places, packed record by record or not at all.
+
+    The payload of an HTTP record is what follows its HTTP headers; that of
+    any other record is everything after the record's own headers.
+    """
     at = 0
     while True:
         file.seek(at)
         head = file.read(_HEAD_BYTES)
         if not head:
             return
-        length = None
+        text = _Text(file, head)
+        start = text.find_blank_line(0) + 4
+        warc = _headers(text.plain[:start - 4])
+        if "content-length" not in warc:
+            raise ValueError(f"the record at byte {at} has no length")
+        end, http = start + int(warc["content-length"]), {}
+        if warc.get("content-type", "").startswith("application/http"):
+            blank = text.find_blank_line(start)
+            http, start = _headers(text.plain[start:blank]), min(end, blank + 4)
+        fields = _fields(warc, http, end - start)
+        length = end + 4 if text.unpacker is None else None
         if head[:4] == b"\x1f\x8b\x08\x04" and head[12:14] == b"sl":
             length = struct.unpack_from("<I", head, 16)[0]
-        unpacker, plain = zlib.decompressobj(31), b""
-        packed, read = head, len(head)
-        while plain.count(b"\r\n\r\n") < 2 and not unpacker.eof and packed:
-            plain += unpacker.decompress(packed, _HEAD_BYTES)
-            packed = unpacker.unconsumed_tail
-            if not packed and not unpacker.eof:
-                packed = file.read(_HEAD_BYTES)
-                read += len(packed)
-        warc, _, rest = plain.partition(b"\r\n\r\n")
-        http, _, start = rest.partition(b"\r\n\r\n")
-        fields = _fields(_headers(warc), _headers(http) if http.startswith(b"HTTP/") else {})
         use = wanted(fields)
         if length is None or (use and with_payload):
-            parts = [start, unpacker.decompress(packed)]
-            while not unpacker.eof and (more := file.read(1 << 20)):
-                read += len(more)
-                parts.append(unpacker.decompress(more))
-            if not unpacker.eof:
+            parts, size = [text.plain], len(text.plain)
+            while (size < end or text.unpacker) and (more := text.next(1 << 20)):
+                parts.append(more)
+                size += len(more)
+            if size < end or (text.unpacker and not text.unpacker.eof):
                 raise ValueError(f"the record at byte {at} is cut off")
-            length = read - len(unpacker.unused_data)
-            fields["payload"] = b"".join(parts)[:-4]
+            if text.unpacker:
+                if size > end + 4:
+                    raise ValueError(f"the gzip member at byte {at} holds more than one record")
+                length = text.taken - len(text.unpacker.unused_data)
+            fields["payload"] = b"".join(parts)[start:end]
         if use:
             yield fields
         at += length
@@ -217,20 +257,37 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
         F.max("id").alias("stored"), F.min("id").alias("_least")).where("_least < stored").drop("_least"), "stored-payloads")
     revisit = F.col("id") < F.col("stored")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    digest = F.udf(lambda h: base64.b32encode(bytes.fromhex(h)).decode(), "string", useArrow=True)
     return pages.join(stored, ["sha1", "payload_bytes"], "left").select(
         urn("id").alias("record_id"), "target_uri", F.when(revisit, urn("stored")).alias("refers_to"),
-        digest("sha1").alias("payload_digest"), "payload_bytes", F.when(F.coalesce(~revisit, F.lit(True)), F.col("payload")).alias("payload"))
+        _base32(F.col("sha1")).alias("payload_digest"), "payload_bytes", F.when(F.coalesce(~revisit, F.lit(True)), F.col("payload")).alias("payload"))
+
+
+def _base32(sha1: Column) -> Column:
+    """A digest in hex as upper-case base32."""
+    return F.udf(lambda h: None if h is None else base64.b32encode(bytes.fromhex(h)).decode(), "string", useArrow=True)(sha1)
 
 
 def archive_and_read(pages: DataFrame) -> DataFrame:
-    """Archive ``pages`` and return what the headers of the archives say about each page."""
+    """Archive ``pages`` and return what the archives hold of each.
+
+    Length and digest of a stored payload are taken from the payload as it is
+    read back, and ``intact`` tells whether its headers say the same.  Those of
+    a revisit, which stores no payload, are what its headers say.
+    """
     spark = pages.sparkSession
     register_warc(spark)
     path = scratch_path(spark, "warc")
     with_revisits(pages).write.format("warc").mode("append").save(path)
-    records = spark.read.format("warc").schema(
-        "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long").load(path)
+    return stored_pages(spark.read.format("warc").load(path))
+
+
+def stored_pages(records: DataFrame) -> DataFrame:
+    """The result of :func:`archive_and_read` for records of an archive that :func:`with_revisits` made."""
     number = lambda c: F.regexp_extract(c, r"(\d+)$", 1).cast("long")
-    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                          F.when(F.col("record_type") == "revisit", number("refers_to")).alias("refers_to"))
+    revisit = F.col("record_type") == "revisit"
+    size = F.when(revisit, F.col("payload_bytes")).otherwise(F.length("payload"))
+    read = records.select("*", _base32(F.when(~revisit, F.sha1("payload"))).alias("_read"))
+    digest = F.coalesce("_read", "payload_digest")
+    return read.select(number("record_id").alias("page_id"), size.cast("long").alias("payload_bytes"), digest.alias("payload_digest"),
+                       "record_type", F.when(revisit, number("refers_to")).alias("refers_to"),
+                       ((size == F.col("payload_bytes")) & (digest == F.col("payload_digest"))).alias("intact"))
