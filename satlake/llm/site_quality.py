@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +41,17 @@ def fit_document_classifier(features: DataFrame, labels: DataFrame, max_rows: in
     return LogisticRegression(labelCol="quality", regParam=0.001, maxIter=50).fit(_assembled(train))
 
 
+def document_score(model: LogisticRegressionModel) -> Column:
+    """Probability that a document with the columns :data:`FEATURES` is good.
+
+    It is written out instead of left to ``model.transform``: a fitted model
+    holds on to its session, which Spark cannot send to executors once any
+    query of the session was observed.
+    """
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return 1 / (1 + F.exp(-odds))
+
+
 def _log_odds(p: Column) -> Column:
     p = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), p))
     return F.log(p / (1 - p))
@@ -95,8 +105,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     share, kinds = labels.agg(F.avg("quality"), F.countDistinct("quality")).first()
     if kinds > 1:
         model = fit_document_classifier(features, labels)
-        scored = model.transform(_assembled(features)).select(
-            "id", "host", "path", F.get(vector_to_array("probability"), F.lit(1)).alias("text_score"))
+        scored = features.select("id", "host", "path", document_score(model).alias("text_score"))
     else:
         scored = features.select("id", "host", "path", F.lit(0.5 if share is None else float(share)).alias("text_score"))
     return weigh_by_site(scored).select(
