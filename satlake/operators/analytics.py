@@ -198,6 +198,49 @@ def daily_balances(history: DataFrame, inputs: DataFrame) -> DataFrame:
             .select("address", "day", "received", "spent", "balance"))
 
 
+#: Lowest age in days of each band.
+AGE_BANDS = (0, 1, 7, 30, 90, 180, 365, 730)
+
+
+def unspent_age_bands(history: DataFrame, inputs: DataFrame, days: DataFrame, bands: tuple[int, ...] = AGE_BANDS) -> DataFrame:
+    """Per day of ``days`` and band of ages: the outputs that were unspent at its end, and their value.
+
+    ``history`` has one row per outpoint with ``source`` and ``created``, the
+    time it was made: null for outputs of unknown age, which are band -1.
+    Outputs of the earlier export exist on every day.  An output enters and
+    leaves a band on certain days only; these steps are added up per day, and
+    running sums over the days give what each band holds.  No output is
+    repeated for every day on which it lies still.
+    """
+    ever, never = (F.lit(d).cast("date") for d in ("0001-01-01", "9999-12-31"))
+    spent = (inputs.groupBy(F.col("prev_tx_hash").alias("tx_hash"), F.col("prev_output_index").alias("output_index"))
+             .agg(F.min(utc_day("time")).alias("gone")))
+    made = utc_day("created")
+    coins = (history.where(F.col("output_value") > 0)
+             .select("tx_hash", F.col("output_index").cast("long").alias("output_index"), "output_value", made.alias("made"),
+                     F.when(F.col("source") == "block", made).otherwise(ever).alias("start"))
+             .join(spent, ["tx_hash", "output_index"], "left").withColumn("gone", F.coalesce("gone", never)))
+    unknown = F.struct(F.lit(-1).alias("age_from"), F.col("start").alias("enter"), F.col("gone").alias("leave"))
+    known = [F.struct(F.lit(low).alias("age_from"), F.greatest("start", F.date_add("made", low) if low else ever).alias("enter"),
+                      F.least("gone", F.date_add("made", high) if high else never).alias("leave"))
+             for low, high in zip(bands, (*bands[1:], None))]
+    stays = coins.select("output_value", F.inline(F.when(F.col("made").isNull(), F.array(unknown)).otherwise(F.array(*known))))
+    stays = stays.where(F.col("enter") < F.col("leave"))
+    one, value = F.lit(1).cast("long"), F.col("output_value")
+    steps = stays.select("age_from", F.inline(F.array(
+        F.struct(F.col("enter").alias("day"), one.alias("outputs"), value.alias("value")),
+        F.struct(F.col("leave").alias("day"), (-one).alias("outputs"), (-value).alias("value")))))
+    asked = days.select("day").distinct().crossJoin(days.sparkSession.createDataFrame([(b,) for b in (-1, *bands)], "age_from int"))
+    # One row per band and day from here on.
+    changes = (steps.withColumn("asked", F.lit(False))
+               .unionByName(asked.select("age_from", "day", F.lit(0).cast("long").alias("outputs"), F.lit(0).cast("long").alias("value"),
+                                         F.lit(True).alias("asked")))
+               .groupBy("age_from", "day").agg(F.sum("outputs").alias("outputs"), F.sum("value").alias("value"), F.max("asked").alias("asked")))
+    so_far = Window.partitionBy("age_from").orderBy("day")
+    held = changes.select("day", "age_from", "asked", F.sum("outputs").over(so_far).alias("outputs"), F.sum("value").over(so_far).alias("value"))
+    return held.where(F.col("asked") & (F.col("outputs") > 0)).select("day", "age_from", "outputs", "value")
+
+
 def address_activity(ledger_outs: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per address: value received and spent, counts, and first and last block time seen."""
     received = ledger_outs.select(F.col("output_address").alias("address"),

@@ -158,6 +158,11 @@ def _merkle_root_series(hashes):
 _merkle_root_udf = F.pandas_udf(_merkle_root_series, T.StringType())
 
 
+def merkle_root_matches():
+    """Whether the transactions of a decoded line give its Merkle root; null without transactions."""
+    return F.col("merkle_root") == _merkle_root_udf(F.col("txs.tx_hash"))
+
+
 def merkle_root_check(decoded: DataFrame) -> DataFrame:
     """Recompute each valid line's Merkle root from its transaction hashes.
 

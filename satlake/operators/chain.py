@@ -1,4 +1,4 @@
-"""The main chain among competing blocks, and the heights a download lacks.
+"""The main chain among competing blocks: what it holds, what fell out of it, and whether its blocks are sound.
 
 Blocks form trees: each points to its parent by hash.  A tree's main chain
 leads from its first block to its highest one; all other blocks are stale.
@@ -8,10 +8,12 @@ the logarithm of the chain's length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from satlake.operators.blocks import valid_blocks, with_previous
+from satlake.operators.ledger import is_coinbase_input
 from satlake.session import scratch_path, stage
 
 
@@ -109,3 +111,103 @@ def refetch_ranges(decoded: DataFrame) -> DataFrame:
             .select((-F.col("_down")).alias("start"),
                     (F.coalesce("prev_end", "_last") + F.col("_down") + 1).alias("num")))
     return gaps.unionByName(runs)
+
+
+#: Heights between two changes of the difficulty, and the height from which a coinbase must begin with its own.
+RETARGET_HEIGHTS, HEIGHT_IN_COINBASE = 2016, 227_931
+#: Blocks before one whose median time it must exceed.
+MEDIAN_BLOCKS = 11
+_TARGET_DIGITS = 2 * (3 + 255)
+
+
+def _target() -> Column:
+    """The highest hash that ``bits`` allows, in hex: three bytes shifted by as many bytes as its first one says, less three."""
+    digits = F.lpad(F.lower(F.hex("bits")), 8, "0")
+    exponent = F.shiftright("bits", 24).cast("int")
+    whole = F.concat(F.substring(digits, F.lit(3), F.least(F.lit(6), 2 * exponent)), F.repeat(F.lit("0"), F.greatest(F.lit(0), 2 * (exponent - 3))))
+    return F.lpad(whole, _TARGET_DIGITS, "0")
+
+
+def _earlier_times(blocks: DataFrame, count: int) -> DataFrame:
+    """``(block_hash, times)``: header times of up to ``count`` blocks that lead to each one, the parent's first.
+
+    Lists of 1, 2, 4 ... times are joined up, so a few joins are enough.
+    """
+    present = blocks.select(F.col("block_hash").alias("prev_hash"), "time_seconds")
+    near = blocks.select("block_hash", "prev_hash").join(present, "prev_hash").select(
+        "block_hash", F.col("prev_hash").alias("ancestor"), F.array("time_seconds").alias("times"))
+    result, length = None, 1
+    near = stage(near, "earlier-times")
+
+    def joined(first: DataFrame, second: DataFrame) -> DataFrame:
+        further = second.select(F.col("block_hash").alias("ancestor"), F.col("ancestor").alias("_far"), F.col("times").alias("_more"))
+        return first.join(further, "ancestor").select("block_hash", F.col("_far").alias("ancestor"), F.concat("times", "_more").alias("times"))
+
+    while True:
+        if count & length:
+            result = near if result is None else joined(result, near)
+        length *= 2
+        if length > count:
+            return result.select("block_hash", "times")
+        near = stage(joined(near, near), "earlier-times")
+
+
+def block_checks(lines: DataFrame) -> DataFrame:
+    """One row per block: does it show enough work, hold what its header says, and fit its parent?
+
+    ``lines`` has one row per valid line, read from a written table:
+    ``block_hash, prev_hash, height, time_seconds, bits, merkle_ok`` and
+    ``coinbase_script``.  A block is at the lowest height written for it.
+    Checks that need an absent block are null.
+    """
+    lowest = F.min("height").over(Window.partitionBy("block_hash"))
+    digits = F.lpad(F.lower(F.hex("height")), 6, "0")
+    # The height as a script pushes it: a length of three and the bytes from the lowest to the highest.
+    pushed = F.concat(F.lit("03"), F.substring(digits, 5, 2), F.substring(digits, 3, 2), F.substring(digits, 1, 2))
+    says_height = F.coalesce((F.lower(F.hex(F.substring("coinbase_script", 1, 4))) == pushed) & (F.col("height") < 1 << 24), F.lit(False))
+    found = stage(lines.withColumn("height", lowest).groupBy("block_hash", "height").agg(
+        F.min("prev_hash").alias("prev_hash"), F.min("time_seconds").alias("time_seconds"), F.min("bits").alias("bits"),
+        F.max(F.coalesce("merkle_ok", F.lit(False))).alias("merkle_ok"),
+        F.max(F.when(F.col("height") >= HEIGHT_IN_COINBASE, says_height)).alias("height_ok")), "checked-blocks")
+    parents = found.select(F.col("block_hash").alias("prev_hash"), F.col("height").alias("_height"), F.col("bits").alias("_bits"))
+    middle = F.array_sort("times")[MEDIAN_BLOCKS // 2]
+    medians = _earlier_times(found, MEDIAN_BLOCKS).select("block_hash", middle.alias("_median"))
+    return found.join(parents, "prev_hash", "left").join(medians, "block_hash", "left").select(
+        "block_hash", "height", (F.lpad("block_hash", _TARGET_DIGITS, "0") <= _target()).alias("work_ok"), "merkle_ok", "height_ok",
+        (F.col("height") == F.col("_height") + 1).alias("link_ok"),
+        F.when(F.pmod("height", F.lit(RETARGET_HEIGHTS)) != 0, F.col("bits") == F.col("_bits")).alias("bits_ok"),
+        (F.col("time_seconds") > F.col("_median")).alias("time_ok"))
+
+
+def fallen_transactions(txs: DataFrame, status: DataFrame) -> DataFrame:
+    """Transactions that no main block holds: ``(tx_hash, void, replaced_by)``.
+
+    ``txs`` has one row per transaction with ``inputs`` and ``outputs``, read
+    from a written table; ``status`` has ``tx_hash, on_main``.  A coinbase is
+    void, and so is a transaction that spends what a main one spends, or an output of a
+    void one.  ``replaced_by`` is the main transaction that spends the same
+    output, the one whose hash sorts first.
+    """
+    spark = txs.sparkSession
+    spends = stage(txs.join(status.select("tx_hash", "on_main"), "tx_hash").select(
+        "tx_hash", "on_main", F.explode("inputs").alias("i")).select("tx_hash", "on_main", "i.prev_tx_hash", "i.prev_output_index"), "spends")
+    fallen, coinbase = spends.where(~F.col("on_main")).drop("on_main"), is_coinbase_input()
+    taken = spends.where("on_main").select(F.col("tx_hash").alias("_by"), "prev_tx_hash", "prev_output_index")
+    rivals = (fallen.where(~coinbase).join(taken, ["prev_tx_hash", "prev_output_index"]).groupBy("tx_hash")
+              .agg(F.min("_by").alias("replaced_by")))
+    rivals = stage(rivals, "replaced-transactions")
+    sizes = txs.select(F.col("tx_hash").alias("prev_tx_hash"), F.size("outputs").alias("_outputs"))
+    links = stage(fallen.join(sizes, "prev_tx_hash").where(F.col("prev_output_index") < F.col("_outputs"))
+                  .select("tx_hash", "prev_tx_hash").distinct(), "fallen-spends")
+    void = stage(fallen.where(coinbase).select("tx_hash").union(rivals.select("tx_hash")).distinct(), "void-transactions")
+    newest = void
+    while True:
+        path, rows = scratch_path(spark, "void-transactions"), Observation()
+        (links.join(newest.select(F.col("tx_hash").alias("prev_tx_hash")), "prev_tx_hash").select("tx_hash").distinct()
+         .join(void, "tx_hash", "left_anti").observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path))
+        if not rows.get["n"]:
+            break
+        newest = spark.read.parquet(path)
+        void = void.union(newest)
+    return (status.where(~F.col("on_main")).select("tx_hash").join(void.withColumn("_void", F.lit(True)), "tx_hash", "left")
+            .join(rivals, "tx_hash", "left").select("tx_hash", F.col("_void").isNotNull().alias("void"), "replaced_by"))

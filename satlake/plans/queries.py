@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from satlake.functions import addresses as A
 from satlake.functions.times import day_text, iso_text, seconds_to_timestamp
-from satlake.operators import analytics, blocks, chain, flows, graph, ledger, owners, tables, taint, watch
+from satlake.operators import analytics, blocks, chain, flows, graph, ledger, owners, spends, tables, taint, watch
 from satlake.plans import jobs
 from satlake.session import scratch_path
 from satlake.sources import exports, raw_blocks
@@ -272,6 +272,16 @@ def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.refetch_ranges(jobs.stage(decoded.select("height", "error"), "block-heights"))
 
 
+def reorg_void_payments(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Payments near the tip that fell out of the chain: void for good, or still to be mined."""
+    return jobs.void_payments(spark, tip_file(data_dir), dst or scratch_path(spark, "void-payments"))
+
+
+def verify_blocks(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Every block near the tip, checked from its proof of work to the link with its parent."""
+    return jobs.verify_blocks(spark, tip_file(data_dir), dst or scratch_path(spark, "block-checks"))
+
+
 def owner_flows(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Payments between presumed owners, change left out."""
     return jobs.owner_flows(spark, block_file(data_dir), prior_outputs(spark, data_dir),
@@ -348,6 +358,17 @@ def address_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_balances(hist, ledger.ledger_inputs(led))
 
 
+def utxo_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much unspent value had lain still for how long, at the end of every day."""
+    led = _ledger(spark, data_dir)
+    history = ledger.output_history(ledger.ledger_outputs(led), prior_outputs(spark, data_dir), extra=("block_time",))
+    first_seen = prior_inputs(spark, data_dir).groupBy("tx_hash").agg(F.min("time").alias("_seen"))
+    dated = history.join(first_seen, "tx_hash", "left").withColumn(
+        "created", F.when(F.col("source") == "block", F.col("block_time")).otherwise(F.col("_seen")))
+    days = led.select(F.to_date("block_time").alias("day"))
+    return analytics.unspent_age_bands(dated, ledger.ledger_inputs(led), days)
+
+
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     led = _ledger(spark, data_dir)
     outs = _labelled_outputs(led)
@@ -383,6 +404,18 @@ def block_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.block_fee_summary(led, analytics.fee_rates(led, _resolved(spark, data_dir, led)))
 
 
+def package_fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee rates as miners see them: each transaction together with the parents in its block that it pays for."""
+    led = _ledger(spark, data_dir)
+    fees = jobs.stage(analytics.fee_rates(led, _resolved(spark, data_dir, led)), "fee-rates")
+    return spends.package_fee_rates(spends.package_members(led, ledger.ledger_inputs(led)), fees)
+
+
+def peel_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums that are spent over and over, each time paying out a smaller part and passing on the rest."""
+    return spends.peel_chains(_ledger(spark, data_dir))
+
+
 def fee_rate_percentiles_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per height: the 10th to 90th percentile of the fee rates that are known."""
     return analytics.fee_rate_percentiles(fee_rates(spark, data_dir))
