@@ -610,10 +610,10 @@ def stream_decode_blocks(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def stream_payment_flows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    from satlake.streaming import ledger_stream as ls
+    from satlake.streaming import flow_stream
 
-    return ls.stream_payment_flows(spark, _stream_source(data_dir), prior_outputs(spark, data_dir),
-                                   work_dir or scratch_path(spark, "stream-flows"))
+    return flow_stream.stream_payment_flows(spark, _stream_source(data_dir), prior_outputs(spark, data_dir),
+                                            work_dir or scratch_path(spark, "stream-flows"))
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

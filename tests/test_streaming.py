@@ -8,6 +8,7 @@ import pytest
 from test_ledger_queries import spark_bag
 
 from satlake.plans import queries as q
+from satlake.streaming import flow_stream
 from satlake.streaming import ledger_stream as ls
 
 
@@ -55,17 +56,17 @@ def test_stream_flows_and_balances_with_restart(spark, odd, source, tmp_path):
     work_f, work_b = str(tmp_path / "flows"), str(tmp_path / "balances")
     prior = q.prior_outputs(spark, odd)
     _deliver(paths, src, 2)
-    ls.stream_payment_flows(spark, str(src), prior, work_f)
+    flow_stream.stream_payment_flows(spark, str(src), prior, work_f)
     ls.stream_address_balances(spark, str(src), prior, work_b)
     _deliver(paths, src, len(paths))
-    flows = ls.stream_payment_flows(spark, str(src), prior, work_f)
+    flows = flow_stream.stream_payment_flows(spark, str(src), prior, work_f)
     balances = ls.stream_address_balances(spark, str(src), prior, work_b)
     cols = ["payer_address", "payee_address", "value", "tx_hash", "height", "time"]
     assert spark_bag(flows, cols) == spark_bag(q.ledger_flows(spark, odd), cols)
     cols = ["address", "balance", "utxo_count"]
     assert spark_bag(balances, cols) == spark_bag(q.address_balances(spark, odd), cols)
     # Running again with nothing new changes nothing.
-    again = ls.stream_payment_flows(spark, str(src), prior, work_f)
+    again = flow_stream.stream_payment_flows(spark, str(src), prior, work_f)
     assert spark_bag(again, ["payer_address", "payee_address", "value", "tx_hash", "height", "time"]) == \
         spark_bag(q.ledger_flows(spark, odd), ["payer_address", "payee_address", "value", "tx_hash", "height", "time"])
 
@@ -143,3 +144,25 @@ def test_lower_copy_arriving_late_moves_the_transaction(spark, tmp_path):
     txs = {r.tx_hash: str(r.time) for r in ls.stream_decode_blocks(spark, str(src), work_tx).collect()}
     assert txs[pay.txid()] == "2020-09-13 12:26:40"
     assert len(txs) == 3
+
+
+def test_flows_of_a_spend_that_comes_first_and_of_a_lower_copy(spark, tmp_path):
+    from blockgen import Tx, TxIn, TxOut, block, coinbase, line
+
+    # Made-up blocks: a spend, then what it spends and a lower copy of it, then nothing new.
+    made = Tx([TxIn("cd" * 32, 0)], [TxOut(60, b"\x51"), TxOut(40, b"\x52")])
+    spend = Tx([TxIn(made.txid(), 0), TxIn(made.txid(), 1), TxIn("ee" * 32, 3)], [TxOut(70, b"\x53"), TxOut(0, b"\x6a")])
+    batches = [[line(20, block([coinbase(b"\x14"), spend], time=1_600_010_800)), "20 zz"],
+               [line(5, block([coinbase(b"\x05"), made], time=1_600_000_000)), line(6, block([coinbase(b"\x06"), spend], time=1_600_000_600))],
+               [line(20, block([coinbase(b"\x14"), spend], time=1_600_010_800))]]
+    prior = spark.createDataFrame([("ee" * 32, 3, 100, "old"), ("ee" * 32, 3, 100, "old"), (made.txid(), 0, 60, "exported")],
+                                  "tx_hash string, output_index int, output_value long, output_address string")
+    (tmp_path / "src").mkdir()
+    seen = []
+    for k, lines in enumerate(batches):
+        pq.write_table(pa.table({"line": lines}), str(tmp_path / "src" / f"part-{k}.parquet"))
+        rows = flow_stream.stream_payment_flows(spark, str(tmp_path / "src"), prior, str(tmp_path / "work"), state_partitions=2).collect()
+        seen.append(sorted((r.height, round(r.value, 3), r.payer_address == "exported", r.payer_address == "old") for r in rows))
+    assert seen[0] == [(20, 26.25, True, False), (20, 43.75, False, True)]
+    assert seen[1] == seen[2] == [(6, 14.0, False, False), (6, 21.0, False, False), (6, 35.0, False, True)]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "work" / "quarantine")).collect()] == ["bad_hex"]
