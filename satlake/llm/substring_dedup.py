@@ -1,9 +1,13 @@
-"""Substring deduplication: keep the first copy of a passage that several texts share.
+"""Substring deduplication: keep the first copy of a line or passage that several texts share.
 
-A passage is any run of :data:`MIN_WORDS` words or more, wherever it begins and
-whatever punctuation is in it.  Each run of exactly that many words is known by
-a digest; a run seen in an earlier text (by id), or earlier in the same text, is
-a copy, and the words of all copies are removed.
+Lines are compared as they are read: by the digest of their words, whatever
+their case and punctuation.  The earliest text (by id) keeps a line, and so does
+the first place in it; everywhere else it is removed.  Very short lines stay,
+since they are too common to be copies.
+
+Passages also repeat inside lines and across them.  So any run of
+:data:`MIN_WORDS` words or more, wherever it begins, is treated in the same way.
+It covers all lines of that length, which leaves the shorter ones to be compared as lines.
 
 Comparing every run of a corpus would shuffle a digest per word.  So each run
 also has a mark, the smallest hash among the shorter runs inside it.  Equal runs
@@ -26,6 +30,8 @@ from satlake.session import ship_package
 
 #: Words that a repeated passage has at least when it is removed.
 MIN_WORDS = 20
+#: Words of the shortest line that is compared.
+MIN_LINE_WORDS = 8
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 _ADDED = "removed array<struct<start:int,end:int,n_words:int,first_id:{id}>>"
 
@@ -51,6 +57,30 @@ def run_marks(hashes: np.ndarray, size: int) -> np.ndarray:
     return _sliding(run_digests(hashes, short), size - short + 1, np.minimum)
 
 
+class _Lines:
+    """Lines with :data:`MIN_LINE_WORDS` words or more, but fewer than ``size``: where they begin, their words and digests."""
+
+    def __init__(self, found: tx.Words, size: int):
+        line = np.searchsorted(np.flatnonzero(found.data == 10), found.starts)
+        new = np.ones(len(line), bool)
+        new[1:] = line[1:] != line[:-1]
+        new[found.first[found.first < len(line)]] = True
+        begins = np.flatnonzero(new)
+        words = np.diff(np.append(begins, len(line)))
+        fit = (words >= MIN_LINE_WORDS) & (words < size)
+        self.begins, self.words = begins[fit], words[fit]
+        first = np.cumsum(self.words) - self.words
+        place = np.arange(int(self.words.sum())) - np.repeat(first, self.words)
+        parts = found.hashes[np.repeat(self.begins, self.words) + place] * tx.powers(size + 1)[place + 1]
+        total = np.add.reduceat(parts, first) if len(first) else parts
+        self.digests = tx.mix(total ^ (self.words.astype(np.uint64) * _FACTOR))
+        self._of = np.searchsorted(self.begins, found.first)
+
+    def of(self, text: int) -> slice:
+        """The lines of a text."""
+        return slice(self._of[text], self._of[text + 1])
+
+
 def _runs(found: tx.Words, size: int) -> Iterator[slice]:
     """For every text, where its runs of ``size`` words begin."""
     for first, end in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
@@ -65,37 +95,44 @@ def _id_rows(ids: pa.Array, rows: list[np.ndarray], name: str) -> pa.RecordBatch
 
 
 def _marker(size: int):
-    """A function for ``mapInArrow``: (id, text) to (id, mark) for the distinct marks of every text."""
+    """A function for ``mapInArrow``: (id, text) to (id, mark) for the distinct marks and line digests of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.pieces(batches, "text"):
             found = tx.words(batch.column("text"), tx.ALPHANUMERIC)
-            marks = run_marks(found.hashes, size)
-            yield _id_rows(batch.column("id"), [np.unique(marks[own]) for own in _runs(found, size)], "mark")
+            marks, lines = run_marks(found.hashes, size), _Lines(found, size)
+            yield _id_rows(batch.column("id"), [np.unique(np.concatenate([marks[own], lines.digests[lines.of(k)]]))
+                                                for k, own in enumerate(_runs(found, size))], "mark")
     return run
 
 
 def _digester(size: int):
-    """A function for ``mapInArrow``: (id, text, marks) to (id, digest) for the distinct runs with one of ``marks``."""
+    """A function for ``mapInArrow``: (id, text, marks) to (id, digest) for the distinct runs and lines with one of ``marks``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.pieces(batches, "text"):
             found = tx.words(batch.column("text"), tx.ALPHANUMERIC)
             marks, digests = run_marks(found.hashes, size), run_digests(found.hashes, size)
-            shared = (m.values.to_numpy().view(np.uint64) for m in batch.column("marks"))
-            yield _id_rows(batch.column("id"), [np.unique(digests[own][np.isin(marks[own], m)])
-                                                for own, m in zip(_runs(found, size), shared)], "digest")
+            shared, lines = (m.values.to_numpy().view(np.uint64) for m in batch.column("marks")), _Lines(found, size)
+            whole = lambda k, m: lines.digests[lines.of(k)][np.isin(lines.digests[lines.of(k)], m)]
+            yield _id_rows(batch.column("id"), [np.unique(np.concatenate([digests[own][np.isin(marks[own], m)], whole(k, m)]))
+                                                for k, (own, m) in enumerate(zip(_runs(found, size), shared))], "digest")
     return run
 
 
-def _copied_words(own: np.ndarray, earlier: np.ndarray, size: int) -> np.ndarray:
-    """Begin and end of every stretch of words that are in a copied run; ``own`` has the digests of a text's runs."""
+def _is_copy(own: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Which digests of a text are copies: all but the first of equal ones, and those that an earlier text has."""
     copied = np.ones(len(own), bool)
     copied[np.unique(own, return_index=True)[1]] = False
-    copied |= np.isin(own, earlier)
-    begins = np.flatnonzero(copied)
+    return copied | np.isin(own, earlier)
+
+
+def _stretches(begins: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """Begin and end of every stretch of words that spans cover which overlap or touch."""
     if not len(begins):
-        return np.zeros((0, 2), np.int64)
-    apart = np.flatnonzero(np.diff(begins) > size)
-    return np.stack([begins[np.append(0, apart + 1)], begins[np.append(apart, len(begins) - 1)] + size], axis=1)
+        return []
+    by = np.argsort(begins, kind="stable")
+    begins, ends = begins[by], np.maximum.accumulate(ends[by])
+    apart = np.flatnonzero(begins[1:] > ends[:-1])
+    return np.stack([begins[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]], axis=1).tolist()
 
 
 def _cutter(id_col: str, text_col: str, size: int, id_type: pa.DataType):
@@ -104,16 +141,20 @@ def _cutter(id_col: str, text_col: str, size: int, id_type: pa.DataType):
         for batch in tx.pieces(batches, text_col):
             found = tx.words(batch.column(text_col), tx.ALPHANUMERIC)
             digests = run_digests(found.hashes, size).view(np.int64)
-            texts, cuts = batch.column(text_col).to_pylist(), []
+            texts, cuts, lines = batch.column(text_col).to_pylist(), [], _Lines(found, size)
             for row, runs in enumerate(_runs(found, size)):
                 copies, own, removed = batch.column("_copies")[row].values, digests[runs], []
                 earlier = np.zeros(0, np.int64) if copies is None else copies.field("digest").to_numpy()
                 at, stop = int(found.offsets[row]), int(found.offsets[row + 1])
-                spans = _copied_words(own, earlier, size).tolist()
+                whole = lines.of(row)
+                copied, gone = _is_copy(own, earlier), _is_copy(lines.digests[whole].view(np.int64), earlier)
+                runs_at, lines_at = np.flatnonzero(copied), (lines.begins[whole] - runs.start)[gone]
+                spans = _stretches(np.append(runs_at, lines_at), np.append(runs_at + size, lines_at + lines.words[whole][gone]))
+                line_digest = dict(zip(lines_at.tolist(), lines.digests[whole][gone].view(np.int64).tolist()))
                 raw = texts[row].encode() if spans else b""
                 chars = lambda end: len(raw[:end - at].decode("utf-8", "replace"))
                 for s, e in spans:
-                    source = np.flatnonzero(earlier == own[s])
+                    source = np.flatnonzero(earlier == (own[s] if s < len(own) and copied[s] else line_digest[s]))
                     next_word = runs.start + e
                     last = stop if next_word == found.first[row + 1] else int(found.starts[next_word])
                     removed.append({"start": chars(int(found.starts[runs.start + s])), "end": chars(last), "n_words": e - s,
@@ -137,7 +178,7 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut repeated passages out of the texts of ``docs`` and add the column ``removed``.
+    """Cut repeated lines and passages out of the texts of ``docs`` and add the column ``removed``.
 
     ``removed`` lists each cut span with its character offsets in the original
     text, its words and the id of the text that keeps the passage (of its

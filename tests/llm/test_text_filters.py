@@ -91,7 +91,10 @@ def test_repeated_passage_is_cut_from_all_but_the_first_text(spark):
 
 
 def plain_copies(texts, size):
-    """For every text, the words in a run of ``size`` words that begins earlier in it or is in a text before it."""
+    """For every text, the words in a run of ``size`` words that begins earlier in it or is in a text before it.
+
+    The same goes for whole lines of fewer words, from the least number on.
+    """
     seen, copied = set(), []
     for text in texts:
         words = TOKEN.findall(text.lower())
@@ -100,6 +103,14 @@ def plain_copies(texts, size):
             if tuple(words[i:i + size]) in seen:
                 copied[-1] |= set(range(i, i + size))
             seen.add(tuple(words[i:i + size]))
+        at = 0
+        for line in text.lower().split("\n"):
+            own = tuple(TOKEN.findall(line))
+            if substring_dedup.MIN_LINE_WORDS <= len(own) < size:
+                if own in seen:
+                    copied[-1] |= set(range(at, at + len(own)))
+                seen.add(own)
+            at += len(own)
     return copied
 
 
@@ -111,6 +122,9 @@ def test_passages_are_found_whatever_their_punctuation(spark):
              f"{fresh(3)} {short} {fresh(30)}", "again and " * 40, fresh(19), fresh(20)]
     texts += [texts[-2], texts[-1], f"{passage.replace(' ', '. ')}? {texts[6]}"]
     texts += [" ".join(rnd.choices(["a", "b.", "C"], k=rnd.randint(1, 60))) for _ in range(30)]
+    # A menu line that many texts have, in several spellings, and lines of other lengths around it.
+    menu = ["Home - News - About us - Contact - Terms of use (all)", "home news about us contact terms of use all"]
+    texts += ["\n".join([fresh(rnd.choice([3, 12, 25])), rnd.choice(menu), fresh(7), rnd.choice(["Read more", menu[0], fresh(9)])]) for _ in range(12)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for size in (20, 5, 1):
         expected = plain_copies(texts, size)
