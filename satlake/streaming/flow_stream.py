@@ -11,9 +11,11 @@ whenever they change.  Flows are made from its latest row for each transaction.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,6 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from satlake.functions.times import seconds_to_timestamp
 from satlake.operators import ledger, tables
-from satlake.session import ship_package
 from satlake.streaming.ledger_stream import QUARANTINE_SCHEMA, decode_batch, run_stream
 from satlake.streaming.state import BatchTable
 
@@ -144,7 +145,8 @@ def stream_payment_flows(spark: SparkSession, source: str, prior_outputs: DataFr
 
     run_stream(spark, source, work_dir, decode, **run)
 
-    ship_package(spark)
+    # Spark starts some workers of a stream without the session's packages, so the two steps travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     history = ledger.output_history(prior_outputs.limit(0), prior_outputs).select(
         "tx_hash", F.col("output_index").cast("long").alias("output_index"), F.col("output_value").alias("value"),
         F.col("output_address").alias("address"))
