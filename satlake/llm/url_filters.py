@@ -27,7 +27,7 @@ def url_path(url: Column) -> Column:
 
 def _digest_columns(expression: Column) -> list[Column]:
     digest = F.sha2(expression, 256)
-    return [F.substring(digest, 1, 8).alias("short"), digest.alias("digest")]
+    return [F.substring(digest, 1, 8).alias("short"), F.substring(digest, 9, 56).alias("rest")]
 
 
 def _directory(path: Column) -> Column:
@@ -64,8 +64,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     known = rules.select(
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_chars"), F.col("path").alias("rule_path"), "verdict",
         *_digest_columns(F.concat("host", _directory(F.col("path")))))
+    # Two digests of one length are equal if one starts with the other; an equality would become part of the join's key.
     fits = expressions.alias("e").join(known.alias("k"), F.expr(
-        "e.short = k.short and e.digest = k.digest and startswith(e.path, k.rule_path)"))
+        "e.short = k.short and startswith(e.rest, k.rest) and startswith(e.path, k.rule_path)"))
     rank = F.struct(F.length("rule"), "host_chars", "verdict")
     best = stage(fits.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best")), "url-verdicts")
     return split.join(best, ["host", "path"], "left").select(
