@@ -2,6 +2,8 @@
 
 Texts are brought to one form (case, punctuation, copyright lines and
 spellings no longer differ) and hashed; equal digests mean the same license.
+Inside a longer text, notices are looked up line by line, and as runs of a few
+lines, since headers of source files are often broken over several.
 """
 
 from __future__ import annotations
@@ -20,14 +22,22 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublic
 #: Known notices and short license texts, by SPDX name.
 KNOWN_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License v3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""),
+    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."""),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -73,6 +83,8 @@ TITLES = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "I
           "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "BSD License"),
           "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "BSD License")}
 _TERMS_END = "END OF TERMS AND CONDITIONS"
+#: Lines over which a notice may be broken.
+NOTICE_LINES = 5
 
 _YEAR = r"((19|20)\d\d|yyyy|year)\b"
 #: A line that says who holds the copyright, not one of a sentence about copyright.
@@ -103,9 +115,16 @@ def canonical_lines(text: Column) -> Column:
     return F.coalesce(F.transform(F.filter(lines, lambda line: line != ""), spelled), F.array().cast("array<string>"))
 
 
-def _digest(lines: Column) -> Column:
-    """Digest of a text given as canonical lines; null without any."""
-    return F.when(F.size(lines) > 0, F.sha2(F.regexp_replace(F.array_join(lines, " "), _ENDORSERS, "$1"), 256))
+def _whole(lines: Column) -> Column:
+    """A text given as canonical lines in one piece; empty without any."""
+    return F.regexp_replace(F.array_join(lines, " "), _ENDORSERS, "$1")
+
+
+def _runs(lines: Column, sizes: list[int]) -> Column:
+    """Every run of up to :data:`NOTICE_LINES` lines that has one of ``sizes`` characters; no other can be a known text."""
+    from_line = lambda at: F.transform(F.sequence(F.lit(1), F.lit(NOTICE_LINES)), lambda n: F.array_join(F.slice(lines, at + 1, n), " "))
+    known = F.array(*map(F.lit, sizes)).cast("array<int>")
+    return F.flatten(F.transform(lines, lambda _, at: F.filter(from_line(at), lambda run: F.array_contains(known, F.length(run)))))
 
 
 def _forms(license_: str, text: str) -> set[str]:
@@ -130,10 +149,17 @@ def full_texts() -> list[tuple[str, str]]:
     return sorted((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
 
 
+def identifier_lines(licenses: set[str]) -> set[tuple[str, str]]:
+    """The machine-readable lines that name ``licenses``; those of GNU also say whether later versions are allowed."""
+    ends = lambda name: ("", "-only", "-or-later") if name.startswith(("GPL", "LGPL", "GFDL")) else ("",)
+    return {(name, f"SPDX-License-Identifier: {name}{end}") for name in licenses for end in ends(name)}
+
+
 def known_licenses(spark, texts=None) -> DataFrame:
     """``texts`` as a table (license, text); by default all known notices and license texts in their usual forms."""
     if texts is None:
-        texts = sorted({(name, form) for name, text in [*KNOWN_TEXTS, *full_texts()] for form in _forms(name, text)})
+        known = [*KNOWN_TEXTS, *full_texts()]
+        texts = sorted({(name, form) for name, text in known for form in _forms(name, text)} | identifier_lines({name for name, _ in known}))
     return spark.createDataFrame(list(texts), "license string, text string")
 
 
@@ -142,18 +168,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     ``known`` has ``license`` and ``text``.  ``text_license`` is null unless the
     whole text is a known one; ``line_licenses`` lists the licenses named by
-    single lines, sorted.  Texts without a letter or digit match nothing.  If
+    single lines or by up to :data:`NOTICE_LINES` lines together, sorted.  Texts
+    without a letter or digit match nothing, nor do null and empty ones.  If
     several licenses share a canonical text, the first by name counts.  Rows
-    that share an id are scanned together.  Other columns are ignored.
+    that share an id are scanned together.  An empty table gives an empty
+    result.  Other columns are ignored.
     """
-    table = (known.select("license", canonical_lines(F.col("text")).alias("lines"))
-             .select("license", _digest(F.col("lines")).alias("digest")).where("digest is not null")
-             .groupBy("digest").agg(F.min("license").alias("license")))
+    table = (known.select("license", _whole(canonical_lines(F.col("text"))).alias("text")).where("text != ''")
+             .groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"), F.max(F.length("text")).alias("size")))
+    sizes = [row["size"] for row in table.select("size").distinct().orderBy("size").collect()]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = rows.select("id", canonical_lines(F.col("text")).alias("lines"))
-    # The whole text comes first, then every line of it.
-    digests = F.concat(F.array(_digest(F.col("lines"))), F.transform("lines", lambda line: F.sha2(line, 256)))
-    found = (lines.select("id", F.posexplode_outer(digests).alias("unit", "digest")).join(table, "digest")
+    # The whole text comes first, then the runs of its lines.
+    units = lines.select("id", F.posexplode(F.concat(F.array(_whole(F.col("lines"))), _runs(F.col("lines"), sizes))).alias("unit", "text"))
+    units = units.where(F.length("text").isin(sizes))
+    found = (units.select("id", "unit", F.sha2("text", 256).alias("digest")).join(table, "digest")
              .groupBy("id").agg(F.min(F.when(F.col("unit") == 0, F.col("license"))).alias("text_license"),
                                 F.sort_array(F.collect_set(F.when(F.col("unit") > 0, F.col("license")))).alias("line_licenses")))
     return rows.select("id").join(found, "id", "left").select(

@@ -159,7 +159,8 @@ def test_license_texts_match_at_any_line_width(spark):
 
 def test_whole_license_texts_are_known(spark):
     texts = license_scan.full_texts()
-    assert {name for name, _ in texts} == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
+    assert {name for name, _ in texts} == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0",
+                                         "LGPL-2.1", "LGPL-3.0", "GFDL-1.2", "GFDL-1.3", "Artistic-1.0-Perl"}
     bsd = next(text for name, text in texts if name == "BSD-3-Clause" and "*" in text)
     mit = next(text for name, text in license_scan.KNOWN_TEXTS if name == "MIT" and len(text) > 100)
     apache = next(text for name, text in texts if name == "Apache-2.0")
@@ -168,3 +169,36 @@ def test_whole_license_texts_are_known(spark):
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id int, text string")
     got = {r.doc_id: r.text_license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
     assert got == {k: name for k, (name, _) in enumerate(texts)}
+
+
+def test_headers_of_source_files_are_recognised(spark):
+    headers = {
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in': "Apache-2.0",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause", "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "// SPDX-License-Identifier: LGPL-3.0-or-later\nint x;": "LGPL-3.0",
+        "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": "BSD-3-Clause",
+        """ *  This program is free software; you can redistribute it and/or modify
+ *  it under the terms of the GNU General Public License as published by
+ *  the Free Software Foundation; either version 2 of the License, or
+ *  (at your option) any later version.""": "GPL-2.0"}
+    docs = spark.createDataFrame([(k, f"import x\n\n{text}\n\ny = 1") for k, text in enumerate(headers)], "doc_id int, text string")
+    known = license_scan.known_licenses(spark)
+    got = {r.doc_id: r.line_licenses for r in license_scan.scan_licenses(docs, known).collect()}
+    assert got == {k: [name] for k, name in enumerate(headers.values())}
+    assert license_scan.scan_licenses(docs.limit(0), known).count() == 0
+    assert all(not r.line_licenses for r in license_scan.scan_licenses(docs, known.limit(0)).collect())
+
+
+def test_notices_equal_a_plain_lookup_of_lines(spark):
+    rnd = random.Random(4)
+    plain = lambda text: " ".join(re.findall(r"[^\W_]+", text.lower()))
+    known = [("A", "use it as you like"), ("B", "use it"), ("C", "as you like but ask first"), ("B", "as you like")]
+    words = "use it as you like but ask first".split()
+    part = lambda at: (words * 3)[at:at + rnd.randint(1, 16)]
+    texts = ["".join(w + rnd.choice(["\n", " ", " ", ".\n\n# "]) for w in part(rnd.randrange(8))) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in license_scan.scan_licenses(docs, license_scan.known_licenses(spark, known)).collect():
+        lines = [line for line in map(plain, texts[row.doc_id].split("\n")) if line]
+        runs = {" ".join(lines[i:i + n]) for i in range(len(lines)) for n in range(1, license_scan.NOTICE_LINES + 1)}
+        assert row.line_licenses == sorted({name for name, text in known if text in runs})
+        assert row.text_license == min((name for name, text in known if text == " ".join(lines)), default=None)
