@@ -1,13 +1,17 @@
 """SentencePiece encoding and decoding that also splits single giant texts over many tasks.
 
 Short texts are encoded whole.  Long ones are cut into chunks, and a piece may
-reach over a cut.  Which pieces can stand next to each other depends on those
-two alone, so a chunk can say, for every piece that may cover its first cut and
-every piece that may cover its last, whether an encoding leads from one to the
-other: 0 if so, minus infinity if not.  These matrices combine associatively
-(max-plus products), first within blocks of chunks, then over the blocks.  The
-one path that stays open tells where each chunk's own pieces begin and end, and
-every chunk is then encoded alone.  The ids are those of the whole text.
+reach over a cut.  So a chunk gives, for every piece that may cover its first
+cut and every piece that may cover its last, the best score of an encoding that
+leads from one to the other, or minus infinity if none does.  These matrices
+combine associatively (max-plus products), first within blocks of chunks, then
+over the blocks.  The best path tells where each chunk's own pieces begin and
+end, and every chunk is then encoded alone.  The ids are those of the whole text.
+
+Scores are those of the pieces in a unigram model, where any two pieces may
+adjoin.  A BPE model merges pairs instead of adding scores.  Which of its pieces
+can stand next to each other depends on those two alone; every allowed path scores 0,
+and only one leads through the whole text.
 """
 
 from __future__ import annotations
@@ -38,6 +42,9 @@ CACHED_WORDS = 1 << 18
 _WORD = re.compile(f"{_LITERAL}|{SPACE}*[^{SPACE}{_LITERAL}]+|{SPACE}+")
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _START = [("", 0)]
+_MODEL_TYPES = sentencepiece_model_pb2.TrainerSpec
+#: How much less than the rarest piece an unknown character scores in a unigram model.
+_UNKNOWN_PENALTY = 10
 
 
 class PieceModel:
@@ -56,9 +63,21 @@ class PieceModel:
         if not all(map(self.model.is_byte, byte_ids)) or any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model needs a piece for every byte, and no piece with a space inside")
         self.bytes |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.scores = self._piece_scores(texts)
         self.words = {_LITERAL: np.array([byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()}
         self.fitting: dict[tuple[str, str], bool] = {}
 
+    def _piece_scores(self, texts: dict[int, str]) -> defaultdict[str, float] | None:
+        """The score of each piece of a unigram model, and of unknown characters; None for a BPE model."""
+        proto = sentencepiece_model_pb2.ModelProto.FromString(self.serialized)
+        if proto.trainer_spec.model_type == _MODEL_TYPES.BPE:
+            return None
+        normal = {i for i, piece in enumerate(proto.pieces) if piece.type == piece.NORMAL}
+        if proto.trainer_spec.model_type != _MODEL_TYPES.UNIGRAM or not normal.issuperset(texts):
+            raise ValueError("only BPE models and unigram models without pieces of the user's own are supported")
+        unknown = min(proto.pieces[i].score for i in normal) - _UNKNOWN_PENALTY
+        return defaultdict(lambda: unknown, {piece: proto.pieces[i].score for i, piece in texts.items()})
+
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
         """Read a model file; its option to put a space before every text is taken over by :func:`encode_texts`."""
@@ -94,6 +113,8 @@ class PieceModel:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``; an empty ``left`` asks for ``right`` as a piece of its own."""
+        if self.scores is not None:
+            return True
         if (known := self.fitting.get((left, right))) is None:
             if len(self.fitting) > 1 << 20:
                 self.fitting.clear()
@@ -117,18 +138,19 @@ class PieceModel:
                 if at + len(p) >= len(behind)]
 
     def walk(self, text: str, begins: list[tuple[str, int]], stop: int) -> dict[tuple[str, int], np.ndarray]:
-        """Every piece that can be the first to reach ``stop``, and from which of ``begins`` a path leads to it."""
+        """Every piece that can be the first to reach ``stop``, and the best score of a path to it from each of ``begins``."""
         reached: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
         for k, (piece, taken) in enumerate(begins):
-            reached[taken].setdefault(piece, np.zeros(len(begins), bool))[k] = True
+            reached[taken].setdefault(piece, np.full(len(begins), -np.inf))[k] = 0
         for at in range(stop):
             if before := reached.pop(at, None):
                 for piece in self.starting(text, at):
                     open_ = [m for left, m in before.items() if not left or self.fits(left, piece)]
                     if open_:
-                        end = reached[at + len(piece)]
-                        end[piece] = np.logical_or.reduce([*open_, end.get(piece, open_[0])])
-        return {(piece, at - stop): mask for at, ends in reached.items() for piece, mask in ends.items()}
+                        end, best = reached[at + len(piece)], np.maximum.reduce(open_)
+                        best = best + self.scores[piece] if self.scores is not None else best
+                        end[piece] = np.maximum(best, end.get(piece, best))
+        return {(piece, at - stop): scores for at, ends in reached.items() for piece, scores in ends.items()}
 
     def transfer(self, behind: str, marked: str, ahead: str) -> tuple[np.ndarray, list[int], list[int]]:
         """A chunk's matrix, and the characters taken over the cut by the pieces of its rows and its columns."""
@@ -136,20 +158,17 @@ class PieceModel:
         leaves = self.crossing(marked, ahead) if ahead else _START
         text, n = marked + ahead[:self.longest], len(marked)
         first = 0 if behind[-1:] not in ("", SPACE) and marked[:1] == SPACE else None
-        starts = [m.start() for m in _WORD_START.finditer(marked)]
+        starts, nowhere = [m.start() for m in _WORD_START.finditer(marked)], np.full(len(begins), -np.inf)
         first, last = (first if first is not None else starts[0] if starts else None), (starts[-1] if starts else first)
         if first is None:
             found = self.walk(text, begins, n)
         else:
-            # Every path passes the starts of words, so only the parts before the first and after the last one matter.
-            into = np.logical_or.reduce([m for (_, over), m in self.walk(text, begins, first).items() if over == 0]
-                                        or [np.zeros(len(begins), bool)])
-            found = {leave: into & m[0] for leave, m in self.walk(text[last:], _START, n - last).items()}
+            # Every path passes the starts of words, so only the parts before the first and after the last one differ.
+            into = np.maximum.reduce([m for (_, over), m in self.walk(text, begins, first).items() if over == 0] or [nowhere])
+            found = {leave: into + m[0] for leave, m in self.walk(text[last:], _START, n - last).items()}
         if not ahead:
-            found = {_START[0]: np.logical_or.reduce([m for (_, over), m in found.items() if over == 0])}
-        nowhere = np.zeros(len(begins), bool)
-        open_ = np.array([found.get(leave, nowhere) for leave in leaves]).T
-        return np.where(open_, 0.0, -np.inf), [t for _, t in begins], [t for _, t in leaves]
+            found = {_START[0]: np.maximum.reduce([m for (_, over), m in found.items() if over == 0])}
+        return np.array([found.get(leave, nowhere) for leave in leaves]).T, [t for _, t in begins], [t for _, t in leaves]
 
 
 def marks(text: str) -> str:
@@ -169,6 +188,8 @@ def boundary_states(matrices: list[np.ndarray], entry: int, leave: int) -> list[
     reached = [start]
     for m in matrices:
         reached.append((reached[-1][:, None] + m).max(axis=0))
+    if reached[-1][leave] == -np.inf:
+        raise ValueError("no encoding leads through all chunks")
     states = [leave]
     for k in range(len(matrices) - 1, -1, -1):
         states.append(int(np.argmax(reached[k] + matrices[k][:, states[-1]])))
@@ -266,7 +287,9 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     Texts of up to :data:`CHUNK_CHARS` characters give one row, longer ones a
     row per chunk; ``start`` and ``end`` say which characters the ids stand
     for, and the chunks of a text adjoin.  Together the ids are what the model
-    gives for the whole text with a space before it.  A ``▁`` in a text is
+    gives for the whole text with a space before it.  (Unigram scores are summed
+    word by word here; over a long text the library's sums lose digits, so that
+    it may choose otherwise between nearly equal pieces.)  A ``▁`` in a text is
     written as its bytes, so that it does not come back as a space.  A null
     text has null ids, an empty one none.  Repeated rows are all encoded; other
     columns are ignored.
