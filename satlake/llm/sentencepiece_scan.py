@@ -289,7 +289,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     for, and the chunks of a text adjoin.  Together the ids are what the model
     gives for the whole text with a space before it.  (Unigram scores are summed
     word by word here; over a long text the library's sums lose digits, so that
-    it may choose otherwise between nearly equal pieces.)  A ``▁`` in a text is
+    it may choose otherwise between encodings of equal or nearly equal score.)  A ``▁`` in a text is
     written as its bytes, so that it does not come back as a space.  A null
     text has null ids, an empty one none.  Repeated rows are all encoded; other
     columns are ignored.
