@@ -12,7 +12,10 @@ in steps that never lose a link:
    order puts frequent shingles last and breaks ties differently.  Sets that
    share a prefix shingle are connected, separately for each order, and only
    sets connected under all orders stay candidates of each other.
-4. Candidates are verified on their whole sets.  Large candidate groups are cut
+4. In a large corpus, passages that many texts share chain unrelated sets into
+   huge groups.  These are split by the same filter once more, with shingles
+   counted inside the group, until nothing more comes off.
+5. Candidates are verified on their whole sets.  Large candidate groups are cut
    into blocks, and each pair of blocks is verified by a task of its own.  A
    search over the sets not yet reached makes tight groups cheap and returns a
    tree of links instead of all pairs.
@@ -204,9 +207,44 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return found.union(namesakes.join(found, "node", "left_anti").select("node", F.xxhash64("node")))
 
 
+def _finer_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(number, grouping) of the sets that may link to another one of their group, in groups as small as can be told.
+
+    Shingles are ordered by how many sets of the group have them.  Those of one
+    set only come first and lead to no other set, so they are just counted.
+    """
+    held = (sets.select("number", "n_shingles", "grouping", F.explode("shingles").alias("shingle"))
+            .select("number", "n_shingles", F.xxhash64("grouping", "shingle").alias("key")))
+    shared = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("holders > 1")
+    own = Window.partitionBy("number")
+    left = F.count(F.lit(1)).over(own) - F.floor((percent * F.col("n_shingles") + 99) / 100) + 1
+    prefixes = tx.stage(shared.select("number", "key", left.alias("left"), F.row_number().over(own.orderBy("holders", "key")).alias("place"))
+                        .where("place <= left").select("number", "key"), "group-prefixes")
+    hubs = prefixes.groupBy("key").agg(F.min("number").alias("hub"))
+    edges = tx.stage(prefixes.join(hubs, "key").where("number != hub").select(
+        F.col("number").alias("u"), F.col("hub").alias("v")).distinct(), "group-edges")
+    found = connected_components(edges.select(F.col("u").alias("node")).union(edges.select("v")), edges)
+    return found.select(F.col("node").alias("number"), F.col("component").alias("grouping"))
+
+
+def _split_large(grouped: DataFrame, percent: int, before: int | None = None) -> DataFrame:
+    """``grouped`` with its large groups split up, as long as that takes a tenth of their shingles out of large groups."""
+    columns = ["grouping", "set_id", "n_shingles", "shingles"]
+    large = tx.stage(grouped.groupBy("grouping").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > BLOCK_SHINGLES), "large-groups")
+    total = large.agg(F.sum("total")).first()[0]
+    if total is None or (before is not None and total > 0.9 * before):
+        return grouped.select(columns)
+    # Few rows: each stands for more than BLOCK_SHINGLES shingles.
+    names = F.broadcast(large.select("grouping"))
+    sets = tx.stage(grouped.join(names, "grouping", "left_semi").select(columns).dropDuplicates(["set_id"])
+                    .withColumn("number", F.monotonically_increasing_id()), "large-group-sets")
+    finer = tx.stage(sets.drop("grouping").join(_finer_groups(sets, percent), "number").select(columns), "finer-groups")
+    return grouped.join(names, "grouping", "left_anti").select(columns).union(_split_large(finer, percent, total))
+
+
 def _links(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) between sets that connect every linked group."""
-    grouped = sets.join(candidates, "node")
+    grouped = _split_large(sets.join(tx.stage(candidates, "candidate-groups"), "node"), percent)
     blocks = (grouped.groupBy("grouping").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
               .where("members > 1")
               .select("grouping", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
