@@ -166,3 +166,22 @@ def test_flows_of_a_spend_that_comes_first_and_of_a_lower_copy(spark, tmp_path):
     assert seen[0] == [(20, 26.25, True, False), (20, 43.75, False, True)]
     assert seen[1] == seen[2] == [(6, 14.0, False, False), (6, 21.0, False, False), (6, 35.0, False, True)]
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "work" / "quarantine")).collect()] == ["bad_hex"]
+
+
+def test_merging_a_batch_moves_no_nested_transactions(spark, odd, tmp_path, monkeypatch):
+    plans, write = {}, ls.BatchTable.write
+
+    def recorded(table, df, batch_id):
+        plans[os.path.basename(table.path)] = df._jdf.queryExecution().executedPlan().toString()
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(ls.BatchTable, "write", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large batches are joined by a shuffle; no small table is sent around unasked.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        q.stream_decode_blocks(spark, odd, str(tmp_path / "txs"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for name in ("outputs", "inputs"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
