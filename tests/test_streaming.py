@@ -185,3 +185,15 @@ def test_merging_a_batch_moves_no_nested_transactions(spark, odd, tmp_path, monk
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for name in ("outputs", "inputs"):
         assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
+
+
+def test_balances_of_a_batch_read_the_earlier_export_once(spark, odd, tmp_path, monkeypatch):
+    files, write = {}, ls.BatchTable.write
+
+    def recorded(table, df, batch_id):
+        files[os.path.basename(table.path), batch_id] = df.inputFiles()
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(ls.BatchTable, "write", recorded)
+    q.stream_address_balances(spark, odd, str(tmp_path / "balances"))
+    assert files["balances", 0] and not any("prior_outputs" in name for name in files["balances", 0])
