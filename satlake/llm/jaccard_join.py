@@ -274,16 +274,27 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    with tx.passing_tables(docs.sparkSession):
+        members, labels = _labelled_sets(rows, shingle_words, percent)
+    return members.join(labels, "set_id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _labelled_sets(rows: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The set of every row, and ``component_id`` of the sets that others are linked to."""
+    spark = rows.sparkSession
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, set_id binary, node long, n_shingles long, shingles array<long>"
-    sketched = tx.stage(rows.mapInArrow(_shingler(shingle_words, COUNTED_SHARE, NAME_BITS), schema), "shingle-sketches")
-    members = sketched.select("id", "set_id", "node", "n_shingles")
+    # Texts are hashed again for the count, as their shingles would take about as much disk as the texts.
+    sketched = rows.mapInArrow(_shingler(shingle_words, COUNTED_SHARE, NAME_BITS), schema)
+    members = tx.stage(sketched.select("id", "set_id", "node", "n_shingles"), "shingle-members", keep=True)
     sets = members.where("n_shingles > 0").groupBy("set_id", "node", "n_shingles").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
-    # A shingle that occurs in one set only has the same least and greatest set.
+    # A shingle that occurs in one set only has the same least and greatest set.  Shingles are
+    # told apart by 40 bits, which take less disk; those that agree in them count as one that is shared.
     lonely = (sketched.select("node", F.explode("shingles").alias("shingle"))
-              .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+              .groupBy(F.shiftrightunsigned("shingle", 22).alias("shingle")).agg(F.min("node").alias("node"), F.max("node").alias("last"))
               .where(F.col("node") == F.col("last")).groupBy("node").agg(F.count(F.lit(1)).alias("lonely")))
     spare = F.col("n_shingles") - F.floor((percent * F.col("n_shingles") + 99) / 100)
     # Shingles of sets with the same name cannot be told apart here, so these sets stay open.
@@ -291,22 +302,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = tx.stage(sets.join(lonely, "node", "left").select(
         "set_id", "first_id", "copies", (~alone | (F.coalesce("lonely", F.lit(0)) <= spare)).alias("open")), "shingle-sets")
 
-    open_ids = _broadcast_if_small(sets.where("open").select(F.col("first_id").alias("id")))
-    full = tx.stage(rows.join(open_ids, "id", "left_semi").mapInArrow(_shingler(shingle_words, 1, NAME_BITS), schema)
-                    .where("n_shingles > 0").drop("id"), "open-shingle-sets")
-    links = tx.stage(_links(full, _candidates(full, percent), percent), "shingle-links")
+    with tx.passing_tables(spark):
+        open_ids = _broadcast_if_small(sets.where("open").select(F.col("first_id").alias("id")))
+        full = tx.stage(rows.join(open_ids, "id", "left_semi").mapInArrow(_shingler(shingle_words, 1, NAME_BITS), schema)
+                        .where("n_shingles > 0").drop("id"), "open-shingle-sets")
+        links = tx.stage(_links(full, _candidates(full, percent), percent), "shingle-links", keep=True)
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     parts = tx.stage(connected_components(linked, links).withColumnRenamed("node", "set_id"), "shingle-components")
 
     own = sets.where("copies > 1").join(parts, "set_id", "left_anti").select("set_id", F.col("first_id").alias("component_id"))
     least = sets.join(parts, "set_id").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = tx.stage(parts.join(least, "component").select("set_id", "component_id").union(own), "component-labels")
-    return members.join(labels, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    return members, tx.stage(parts.join(least, "component").select("set_id", "component_id").union(own), "component-labels", keep=True)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Keep the row with the smallest id of each linked group of ``docs``.  Rows without an id stay."""
-    found = jaccard_components(docs, id_col, **options)
-    extra = tx.stage(found.where(F.col("component_id") != F.col(id_col)).select(id_col), "near-duplicates")
+    with tx.passing_tables(docs.sparkSession):
+        found = jaccard_components(docs, id_col, **options)
+        extra = tx.stage(found.where(F.col("component_id") != F.col(id_col)).select(id_col), "near-duplicates", keep=True)
     return docs.join(_broadcast_if_small(extra), id_col, "left_anti")

@@ -8,15 +8,17 @@ alone: every executor gives the same word the same 64-bit value.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from satlake.session import scratch_path
+from satlake.session import delete_path, scratch_path
 
 #: Bytes of text handled at once; longer texts are handled one at a time.
 PIECE_BYTES = 1 << 21
@@ -46,9 +48,28 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+#: Folders to delete at the end of each open :func:`passing_tables`, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stage` writes inside, apart from those to ``keep``, which pass to the next one around."""
+    made: list[str] = []
+    before = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for path in made:
+            delete_path(spark, path)
+
+
+def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, name)
+    for made in _passing.get()[:-1 if keep else None][-1:]:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

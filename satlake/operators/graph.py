@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from satlake.session import scratch_path
+from satlake.session import delete_path, scratch_path
 
 class _Rounds:
     """Write each round's state as Parquet under the checkpoint folder and read it back.
@@ -42,7 +42,7 @@ class _Rounds:
             self.metrics = obs.get
         # Keep this round and the one before it (convergence checks compare the two).
         for old in self._paths[:-1]:
-            _delete_path(self.spark, old)
+            delete_path(self.spark, old)
         self._paths = self._paths[-1:] + [path]
         return self.spark.read.parquet(path)
 
@@ -70,12 +70,6 @@ def _edge_digest() -> dict[str, Column]:
             "reverse_digest": F.bit_xor(F.xxhash64("v", "u"))}
 
 
-def _delete_path(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 #: Steps chained into one saved round.  A depth step refers to the previous
 #: state twice, so its rounds hold up to 2**steps copies of a step (exchange
 #: reuse computes each once); a PageRank step refers to it once, so many
