@@ -197,3 +197,13 @@ def test_balances_of_a_batch_read_the_earlier_export_once(spark, odd, tmp_path,
     monkeypatch.setattr(ls.BatchTable, "write", recorded)
     q.stream_address_balances(spark, odd, str(tmp_path / "balances"))
     assert files["balances", 0] and not any("prior_outputs" in name for name in files["balances", 0])
+
+
+def test_files_that_wait_together_are_one_batch(spark, odd, source, tmp_path):
+    staged, src = source
+    paths = _split_lines(odd, staged, 4, reverse=False)
+    _deliver(paths, src, len(paths))
+    ls.stream_hourly_volume(spark, str(src), str(tmp_path / "together"))
+    assert [name for name in os.listdir(tmp_path / "together" / "hourly") if name.startswith("batch=")] == ["batch=0"]
+    ls.stream_hourly_volume(spark, str(src), str(tmp_path / "single"), max_files_per_trigger=1)
+    assert len(os.listdir(tmp_path / "single" / "hourly")) == 4
