@@ -207,3 +207,10 @@ def test_files_that_wait_together_are_one_batch(spark, odd, source, tmp_path):
     assert [name for name in os.listdir(tmp_path / "together" / "hourly") if name.startswith("batch=")] == ["batch=0"]
     ls.stream_hourly_volume(spark, str(src), str(tmp_path / "single"), max_files_per_trigger=1)
     assert len(os.listdir(tmp_path / "single" / "hourly")) == 4
+
+
+def test_only_asked_outputs_of_a_long_history_are_looked_at(spark, tmp_path):
+    prior = spark.range(5000).selectExpr("cast(id as string) tx_hash", "0 output_index", "id output_value", "'a' output_address")
+    asked = spark.createDataFrame([("77", 0)], "prev_tx_hash string, prev_output_index long")
+    found = {r.tx_hash for r in ls._history(ls.LedgerState(spark, str(tmp_path)), prior, None, asked).collect()}
+    assert "77" in found and len(found) < 500
