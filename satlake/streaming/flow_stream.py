@@ -1,169 +1,72 @@
-"""Payer-to-payee flows as blocks arrive, on Spark's own keyed state.
-
-Arriving blocks are decoded into events: one for each output and each spend.
-A second stream deals these out by transaction hash to two steps that keep
-state, so a batch reads and writes only the transactions that its blocks
-mention.  The first step holds the outputs of a transaction and the inputs that
-spend them; whichever comes first waits there for the other.  The second holds
-a transaction's own outputs and the inputs known so far, and returns both
-whenever they change.  Flows are made from its latest row for each transaction.
+"""Payer-to-payee flows as blocks arrive.
+
+Each batch of blocks is merged into the keyed tables of
+:class:`satlake.streaming.ledger_stream.LedgerState`.  Flows are then made for
+the transactions that the batch brings or changes: new ones, lower copies of
+known ones, and those that spend an output which arrives only now.  They are
+appended to the table ``flows``.  A second table lists the transactions that had
+flows before, few as a rule, so that their earlier flows no longer count.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor
 
 from satlake.functions.times import seconds_to_timestamp
-from satlake.operators import ledger, tables
-from satlake.streaming.ledger_stream import QUARANTINE_SCHEMA, decode_batch, run_stream
+from satlake.operators import flows, ledger
+from satlake.session import stage
+from satlake.streaming.ledger_stream import LedgerState, run_stream
 from satlake.streaming.state import BatchTable
 
-#: An output has no ``spender``; a spend has no value.  ``tx_hash`` is the transaction that made the output.
-EVENT_COLUMNS = ("tx_hash string, output_index long, spender string, input_index int, value long, address string, height long, "
-                 "block_hash string, tx_index int, time_seconds long")
-#: What the first step passes on: outputs as they are, and spends under the spender's hash with value and address filled in.
-_KNOWN = "tx_hash string, place long, is_input boolean, value long, address string, height long, block_hash string, tx_index int, time_seconds long"
-_SIDE = "array<struct<value:long,address:string>>"
-PAYMENT_COLUMNS = f"tx_hash string, height long, time_seconds long, inputs {_SIDE}, outputs {_SIDE}"
-
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def block_events(decoded: DataFrame) -> DataFrame:
-    """Outputs and spends of decoded lines, coinbase inputs left out."""
-    txs = tables.transactions(decoded)
-    block = ("height", "block_hash", "tx_index", F.col("block_time_seconds").alias("time_seconds"))
-    outs = tables.outputs(txs.withColumn("time_seconds", F.col("block_time_seconds")), extra=("height", "block_hash", "tx_index", "time_seconds"))
-    made = outs.select("tx_hash", F.col("output_index").cast("long").alias("output_index"), F.col("output_value").alias("value"),
-                       F.col("output_address").alias("address"), "height", "block_hash", "tx_index", "time_seconds")
-    spent = (txs.select(F.col("tx_hash").alias("spender"), *block, F.posexplode("inputs").alias("input_index", "i"))
-             .select(F.col("i.prev_tx_hash").alias("tx_hash"), F.col("i.prev_output_index").alias("output_index"), "spender", "input_index")
-             .where(~ledger.is_coinbase_input("tx_hash")))
-    return made.unionByName(spent, allowMissingColumns=True)
-
-
-class OutputsMeetSpends(StatefulProcessor):
-    """Per transaction: its outputs, and the inputs that spend them.
-
-    An output of an arriving block replaces that of the earlier export; inputs
-    that had its value from there get the new one.
-    """
-
-    def init(self, handle) -> None:
-        self.outputs = handle.getListState("outputs", "output_index long, value long, address string, from_block boolean")
-        self.spends = handle.getListState("spends", "spender string, input_index int, output_index long")
+FLOW_COLUMNS = "payer_address string, payee_address string, value double, tx_hash string, height long, time_seconds long"
+_OUTPOINT = ["prev_tx_hash", "prev_output_index"]
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.outputs.put([(int(r.output_index), int(r.value), r.address, False) for r in initialState.itertuples()])
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(rows)
-        made = rows[rows["spender"].isna()]
-        known = {r[0]: tuple(r) for r in self.outputs.get()} if self.outputs.exists() else {}
-        spends = [tuple(r) for r in self.spends.get()] if self.spends.exists() else []
-        asking = list(dict.fromkeys((r.spender, int(r.input_index), int(r.output_index)) for r in rows[rows["spender"].notna()].itertuples()))
-        asking = [s for s in asking if s not in set(spends)]
-        if asking:
-            self.spends.appendList(asking)
-        if len(made) and not any(r[3] for r in known.values()):
-            known |= {int(r.output_index): (int(r.output_index), int(r.value), r.address, True) for r in made.itertuples()}
-            self.outputs.put(list(known.values()))
-            asking = spends + asking
-        own = [(key[0], r.output_index, False, r.value, r.address, r.height, r.block_hash, r.tx_index, r.time_seconds) for r in made.itertuples()]
-        found = [(spender, index, True, known[k][1], known[k][2], None, None, None, None) for spender, index, k in asking if k in known]
-        yield pd.DataFrame(own + found, columns=[field.split()[0] for field in _KNOWN.split(", ")])
+def _late_spenders(state: LedgerState, batch_id: int) -> DataFrame:
+    """Transactions of earlier batches that spend an output which this batch brings."""
+    brought = stage(state.outputs.read(batch_id + 1).where(F.col("batch") == batch_id).select(
+        F.col("tx_hash").alias("prev_tx_hash"), F.col("output_index").cast("long").alias("prev_output_index")), "new-outputs")
+    return state.inputs.read(batch_id).join(brought, _OUTPOINT, "left_semi").select("tx_hash")
 
-    def close(self) -> None:
-        pass
 
-
-class PaymentSides(StatefulProcessor):
-    """Per transaction: the inputs known so far, its outputs, and the lowest block that holds it."""
-
-    def init(self, handle) -> None:
-        self.block = handle.getValueState("block", "height long, block_hash string, tx_index int, time_seconds long")
-        self.sides = handle.getMapState("sides", "is_input boolean, place long", "value long, address string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(rows)
-        blocks = [(int(r.height), r.block_hash, int(r.tx_index), int(r.time_seconds)) for r in rows[rows["height"].notna()].itertuples()]
-        if self.block.exists():
-            blocks.append(tuple(self.block.get()))
-        if blocks:
-            self.block.update(min(blocks))
-        for r in rows.itertuples():
-            self.sides.updateValue((bool(r.is_input), int(r.place)), (int(r.value), r.address))
-        sides = {True: [], False: []}
-        for place, side in self.sides.iterator():
-            sides[place[0]].append({"value": side[0], "address": side[1]})
-        if blocks:
-            yield pd.DataFrame({"tx_hash": [key[0]], "height": [min(blocks)[0]], "time_seconds": [min(blocks)[3]],
-                                "inputs": [sides[True]], "outputs": [sides[False]]})
-
-    def close(self) -> None:
-        pass
-
-
-def _flows(payments: DataFrame) -> DataFrame:
-    """Every pair of an input and an output of value, as :func:`satlake.operators.flows.payment_flows` shares them out."""
-    total = F.aggregate("inputs", F.lit(0).cast("long"), lambda sum_, i: sum_ + i["value"])
-    payees = payments.select("*", total.alias("_total")).where("_total != 0").select("*", F.explode("outputs").alias("o")).where("o.value > 0")
-    pairs = payees.select("*", F.explode("inputs").alias("i"))
-    value = F.col("i.value").cast("double") * F.col("o.value").cast("double") / F.col("_total").cast("double")
-    return pairs.select(F.col("i.address").alias("payer_address"), F.col("o.address").alias("payee_address"), value.alias("value"),
-                        "tx_hash", "height", seconds_to_timestamp("time_seconds").alias("time"))
+def _changed_flows(state: LedgerState, changed: DataFrame, prior_outputs: DataFrame, batch_id: int) -> DataFrame:
+    """Flows of the transactions ``changed``, from all that has arrived up to this batch."""
+    led = stage(state.ledger_view(batch_id + 1, only=changed).select("tx_hash", "height", F.col("time_seconds").alias("time")),
+                "changed-transactions")
+    ins = stage(state.inputs_view(batch_id + 1, only=led).where(~ledger.is_coinbase_input()).drop("batch").join(led, "tx_hash"),
+                "changed-inputs")
+    resolved = ledger.resolve_spends(ins, state.outputs.read(batch_id + 1), prior_outputs)
+    return flows.payment_flows(resolved, state.outputs_view(batch_id + 1, only=led), keep=("height",)).withColumnRenamed(
+        "time", "time_seconds")
 
 
 def stream_payment_flows(spark: SparkSession, source: str, prior_outputs: DataFrame, work_dir: str,
                          state_partitions: int | None = None, **run) -> DataFrame:
     """Flows of all blocks that have arrived at ``source``; run it again to take in what is new.
 
-    ``prior_outputs`` is the history that the state starts with.  The result
-    does not depend on the order, repeats or lateness of lines.  Both streams
-    keep a checkpoint under ``work_dir``; undecodable lines are in its table
-    ``quarantine``.  The state is split into ``state_partitions`` parts from the
-    first run on, one for each core by default.
+    ``prior_outputs`` is the history that inputs are resolved with, next to the
+    blocks themselves.  The result does not depend on the order, repeats or
+    lateness of lines.  The stream keeps its tables and checkpoint under
+    ``work_dir``; undecodable lines are in its table ``quarantine``.  With
+    ``state_partitions``, the flows of each batch are dealt out to that many files
+    by transaction; Spark chooses by default.
     """
     work_dir = work_dir.rstrip("/")
-    events = BatchTable(spark, f"{work_dir}/events", T.StructType.fromDDL(EVENT_COLUMNS))
-    quarantine = BatchTable(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
-    payments = BatchTable(spark, f"{work_dir}/payments", T.StructType.fromDDL(PAYMENT_COLUMNS))
-
-    def decode(lines: DataFrame, batch_id: int) -> None:
-        decoded, failed = decode_batch(lines)
-        quarantine.write(failed, batch_id)
-        events.write(block_events(decoded), batch_id)
-        decoded.unpersist()
-
-    run_stream(spark, source, work_dir, decode, **run)
-
-    # Spark starts some workers of a stream without the session's packages, so the two steps travel by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    history = ledger.output_history(prior_outputs.limit(0), prior_outputs).select(
-        "tx_hash", F.col("output_index").cast("long").alias("output_index"), F.col("output_value").alias("value"),
-        F.col("output_address").alias("address"))
-    arriving = spark.readStream.schema(EVENT_COLUMNS).parquet(f"{events.path}/*")
-    known = arriving.groupBy("tx_hash").transformWithStateInPandas(
-        OutputsMeetSpends(), _KNOWN, "Append", "None", initialState=history.groupBy("tx_hash"))
-    sides = known.groupBy("tx_hash").transformWithStateInPandas(PaymentSides(), PAYMENT_COLUMNS, "Append", "None")
-    settings = {"spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-                "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        query = (sides.writeStream.outputMode("append").foreachBatch(payments.write).trigger(availableNow=True)
-                 .option("checkpointLocation", f"{work_dir}/_payments_checkpoint").start())
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    query.awaitTermination()
-    return _flows(payments.latest(["tx_hash"]))
+    state = LedgerState(spark, work_dir)
+    table = BatchTable(spark, f"{work_dir}/flows", T.StructType.fromDDL(FLOW_COLUMNS))
+    redone = BatchTable(spark, f"{work_dir}/recomputed", T.StructType.fromDDL("tx_hash string"))
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        improved, replaced = state.apply(lines, batch_id)
+        redone.write(replaced.select("tx_hash").union(_late_spenders(state, batch_id)).distinct(), batch_id)
+        again = redone.read(batch_id + 1).where(F.col("batch") == batch_id).select("tx_hash")
+        rows = _changed_flows(state, improved.select("tx_hash").union(again), prior_outputs, batch_id)
+        table.write(rows.repartition(state_partitions, "tx_hash") if state_partitions else rows, batch_id)
+        state.release()
+
+    run_stream(spark, source, work_dir, on_batch, **run)
+    last = redone.read().groupBy("tx_hash").agg(F.max("batch").alias("_last"))
+    return (table.read().join(last, "tx_hash", "left").where(F.col("_last").isNull() | (F.col("batch") >= F.col("_last")))
+            .select("payer_address", "payee_address", "value", "tx_hash", "height", seconds_to_timestamp("time_seconds").alias("time")))

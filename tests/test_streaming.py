@@ -214,3 +214,18 @@ def test_only_asked_outputs_of_a_long_history_are_looked_at(spark, tmp_path):
     asked = spark.createDataFrame([("77", 0)], "prev_tx_hash string, prev_output_index long")
     found = {r.tx_hash for r in ls._history(ls.LedgerState(spark, str(tmp_path)), prior, None, asked).collect()}
     assert "77" in found and len(found) < 500
+
+
+def test_flows_made_again_are_those_that_a_late_output_changes(spark, tmp_path):
+    from blockgen import Tx, TxIn, TxOut, block, coinbase, line
+
+    # Made-up blocks: a spend arrives before what it spends.
+    made = Tx([TxIn("cd" * 32, 0)], [TxOut(60, b"\x51")])
+    spend = Tx([TxIn(made.txid(), 0)], [TxOut(50, b"\x53")])
+    prior = spark.createDataFrame([], "tx_hash string, output_index int, output_value long, output_address string")
+    (tmp_path / "src").mkdir()
+    for k, tx in enumerate([spend, made]):
+        pq.write_table(pa.table({"line": [line(k, block([coinbase(bytes([k])), tx]))]}), str(tmp_path / "src" / f"part-{k}.parquet"))
+        flows = flow_stream.stream_payment_flows(spark, str(tmp_path / "src"), prior, str(tmp_path / "work"))
+    assert [r.tx_hash for r in spark.read.parquet(str(tmp_path / "work" / "recomputed")).collect()] == [spend.txid()]
+    assert [(r.tx_hash, r.value) for r in flows.collect()] == [(spend.txid(), 50.0)]
