@@ -191,11 +191,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.drop("removed", "_copies")
     id_type = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    marks = rows.mapInArrow(_marker(min_words), f"id {id_type.simpleString()}, mark long")
-    marked = tx.stage(marks.join(_shared(marks, "mark").select("mark"), "mark").groupBy("id")
-                      .agg(F.collect_set("mark").alias("marks")), "marked-texts")
-    runs = tx.stage(rows.join(marked, "id").mapInArrow(
-        _digester(min_words), f"id {id_type.simpleString()}, digest long"), "marked-runs")
+    with tx.passing_tables(docs.sparkSession):
+        marks = rows.mapInArrow(_marker(min_words), f"id {id_type.simpleString()}, mark long")
+        marked = tx.stage(marks.join(_shared(marks, "mark").select("mark"), "mark").groupBy("id")
+                          .agg(F.collect_set("mark").alias("marks")), "marked-texts")
+        runs = tx.stage(rows.join(marked, "id").mapInArrow(
+            _digester(min_words), f"id {id_type.simpleString()}, digest long"), "marked-runs", keep=True)
     copies = (runs.join(_shared(runs, "digest"), "digest").where("first_id < id").groupBy(F.col("id").alias("_id"))
               .agg(F.collect_set(F.struct("digest", "first_id")).alias("_copies")))
     found = docs.join(copies, docs[id_col] == copies["_id"], "left").drop("_id")
