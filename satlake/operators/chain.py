@@ -24,18 +24,27 @@ def distinct_blocks(decoded: DataFrame) -> DataFrame:
             .select("block_hash", "prev_hash", "b.height", "b.line_no"))
 
 
+def _by_shuffle(table: DataFrame) -> DataFrame:
+    """Join ``table`` by a shuffle.
+
+    The search joins a table of all blocks many times.  Each of these would
+    pass through the driver whole if Spark found it small enough to broadcast.
+    """
+    return table.hint("merge")
+
+
 def _ancestor_tables(blocks: DataFrame) -> list[DataFrame]:
     """Tables ``(block_hash, ancestor)``: 1, 2, 4, ... generations back, stopping at a tree's first block.
 
     In the last table every ancestor is the first block of its tree.
     """
-    present = blocks.select(F.col("block_hash").alias("ancestor"))
+    present = _by_shuffle(blocks.select(F.col("block_hash").alias("ancestor")))
     parents = (blocks.join(present, blocks.prev_hash == present.ancestor, "left")
                .select("block_hash", F.coalesce("ancestor", "block_hash").alias("ancestor")))
     found = [stage(parents, "chain-ancestors")]
     while True:
         near = found[-1]
-        far = near.select(F.col("block_hash").alias("ancestor"), F.col("ancestor").alias("_far"))
+        far = _by_shuffle(near.select(F.col("block_hash").alias("ancestor"), F.col("ancestor").alias("_far")))
         path = scratch_path(blocks.sparkSession, "chain-ancestors")
         moved = Observation()
         (near.join(far, "ancestor").observe(moved, F.count_if(F.col("_far") != F.col("ancestor")).alias("n"))
@@ -53,19 +62,19 @@ def main_chain(blocks: DataFrame) -> DataFrame:
     one whose hash sorts first is the tip.
     """
     ancestors = _ancestor_tables(blocks)
-    chain = (blocks.join(ancestors[-1], "block_hash").groupBy("ancestor")
+    chain = (blocks.join(_by_shuffle(ancestors[-1]), "block_hash").groupBy("ancestor")
              .agg(F.min(F.struct(-F.col("height"), "block_hash")).alias("tip"))
              .select("tip.block_hash"))
     # Every distance from the tip is a sum of distinct powers of two, so one pass from far to near reaches all.
     for table in reversed(ancestors):
-        chain = (chain.join(table, "block_hash")
+        chain = (chain.join(_by_shuffle(table), "block_hash")
                  .select(F.explode(F.array("block_hash", "ancestor")).alias("block_hash")).distinct())
     return chain
 
 
 def with_main_flag(blocks: DataFrame) -> DataFrame:
     """Add ``is_main``: whether the block is on its tree's main chain."""
-    return (blocks.join(main_chain(blocks).withColumn("_main", F.lit(True)), "block_hash", "left")
+    return (blocks.join(_by_shuffle(main_chain(blocks).withColumn("_main", F.lit(True))), "block_hash", "left")
             .withColumn("is_main", F.col("_main").isNotNull()).drop("_main"))
 
 
