@@ -64,6 +64,15 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _numbered(nodes: DataFrame, name: str) -> DataFrame:
+    """Write distinct ``nodes`` with a number ``id`` for each.
+
+    The steps of a loop then shuffle numbers of 8 bytes instead of hashes and
+    addresses.  Numbers are fixed once they are written.
+    """
+    return _stage(nodes.withColumn("id", F.monotonically_increasing_id()), name)
+
+
 def _edge_digest() -> dict[str, Column]:
     """Count and hash sums of a distinct ``(u, v)`` edge set; equal for equal sets, whatever the row order."""
     return {"edges": F.count(F.lit(1)), "digest": F.bit_xor(F.xxhash64("u", "v")),
@@ -86,20 +95,22 @@ def ancestry_depth(txs: DataFrame, inputs: DataFrame, max_rounds: int = 100_000)
     are relaxed (``depth = 1 + max parent depth``) until none changes; each
     step only follows edges out of transactions whose depth just changed.
     """
-    nodes = _stage(txs.select("tx_hash", "height"), "spend-nodes")
-    edges = _stage(inputs.select("tx_hash", F.col("prev_tx_hash").alias("parent")).distinct()
-                   .join(nodes.select(F.col("tx_hash").alias("parent")), "parent", "left_semi"), "spend-edges")
-    parents = edges.groupBy("tx_hash").agg(F.count(F.lit(1)).cast("int").alias("parents"))
+    nodes = _numbered(txs.select("tx_hash", "height"), "spend-nodes")
+    edges = _stage(inputs.select("tx_hash", F.col("prev_tx_hash").alias("parent"))
+                   .join(nodes.select(F.col("tx_hash").alias("parent"), F.col("id").alias("_parent")), "parent")
+                   .join(nodes.select("tx_hash", "id"), "tx_hash")
+                   .select("id", F.col("_parent").alias("parent")).distinct(), "spend-edges")
+    parents = edges.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("parents"))
 
     def step(state: DataFrame) -> DataFrame:
-        moved = state.where("changed").select(F.col("tx_hash").alias("parent"), F.col("depth").alias("_pd"))
-        cand = edges.join(moved, "parent").groupBy("tx_hash").agg((F.max("_pd") + 1).alias("_cand"))
+        moved = state.where("changed").select(F.col("id").alias("parent"), F.col("depth").alias("_pd"))
+        cand = edges.join(moved, "parent").groupBy("id").agg((F.max("_pd") + 1).alias("_cand"))
         upd = F.col("_cand").isNotNull() & (F.col("_cand") > F.col("depth"))
-        return (state.join(cand, "tx_hash", "left")
-                .select("tx_hash", F.when(upd, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
+        return (state.join(cand, "id", "left")
+                .select("id", F.when(upd, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
                         upd.alias("changed")))
 
-    state = _Rounds(nodes.select("tx_hash", F.lit(0).alias("depth"), F.lit(True).alias("changed")),
+    state = _Rounds(nodes.select("id", F.lit(0).alias("depth"), F.lit(True).alias("changed")),
                     "ancestry-depth")
     cur = state.current
     for _ in range(max_rounds):
@@ -111,7 +122,7 @@ def ancestry_depth(txs: DataFrame, inputs: DataFrame, max_rounds: int = 100_000)
             break
     else:
         raise RuntimeError(f"ancestry depths still change after {max_rounds} rounds")
-    return (nodes.join(cur, "tx_hash").join(parents, "tx_hash", "left")
+    return (nodes.join(cur, "id").join(parents, "id", "left")
             .select("tx_hash", "height", F.col("depth").cast("int").alias("depth"),
                     F.coalesce("parents", F.lit(0)).alias("parents")))
 
