@@ -223,17 +223,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     e = _stage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("w")), "pagerank-weights")
     # Every address of an edge is a node; an edge of weight 0 carries no rank,
     # so a node whose edges all weigh 0 counts as having no out-edges.
-    nodes = _stage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
-                   "pagerank-nodes")
-    e = e.where(F.col("w") > 0)
+    names = _numbered(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct(),
+                      "pagerank-nodes")
+    e = (e.where(F.col("w") > 0).join(names.select(F.col("node").alias("src"), F.col("id").alias("_src")), "src")
+         .join(names.select(F.col("node").alias("dst"), F.col("id").alias("_dst")), "dst")
+         .select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), "w"))
+    e = _stage(e, "pagerank-numbers")
     out_w = e.groupBy("src").agg(F.sum("w").alias("_wsum"))
     norm = _stage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")),
                   "pagerank-edges")
-    n = nodes.count()
+    n = names.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return names.select("node", F.lit(0.0).alias("rank"))
 
-    base = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    base = names.select(F.col("id").alias("node"), F.lit(1.0 / n).alias("y"))
 
     def step(y: DataFrame) -> DataFrame:
         passed_on = (norm.join(y.select(F.col("node").alias("src"), "y"), "src")
@@ -260,4 +263,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
         raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     # ``total`` is a single row.
     total = cur.agg(F.sum("y").alias("_total"))
-    return cur.crossJoin(F.broadcast(total)).select("node", (F.col("y") / F.col("_total")).alias("rank"))
+    return (names.join(cur.withColumnRenamed("node", "id"), "id").crossJoin(F.broadcast(total))
+            .select("node", (F.col("y") / F.col("_total")).alias("rank")))
