@@ -18,9 +18,11 @@ def change_addresses(outs: DataFrame, spends: DataFrame, history: DataFrame) ->
     ``outs`` holds ledger outputs, ``spends`` the known input addresses as
     ``(tx_hash, address)`` and ``history`` one row per output ever made.
     """
+    # Outputs of the earlier export only count, so their hashes need not move.
+    own = F.when(F.col("source") == "block", F.struct("tx_hash", "output_value"))
     once = (history.where(F.col("output_address").isNotNull()).groupBy(F.col("output_address").alias("address"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("tx_hash", "output_value", "source")).alias("o"))
-            .where((F.col("n") == 1) & (F.col("o.source") == "block") & (F.col("o.output_value") > 0)))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("o"))
+            .where((F.col("n") == 1) & (F.col("o.output_value") > 0)))
     no, yes = F.lit(0), F.lit(1)
     marks = (outs.where(F.col("output_value") > 0)
              .select("tx_hash", F.col("output_address").alias("address"), yes.alias("paid"), no.alias("spent"),
