@@ -12,8 +12,6 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satlake.operators.ledger import output_history
-
 _COLUMNS = "tx_hash string, output_index bigint, output_value bigint, output_address string"
 _KEY = ["tx_hash", "output_index"]
 
@@ -37,9 +35,15 @@ class OutpointStore:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def missing(self, outs: DataFrame) -> DataFrame:
+        """Those of ``outs`` that are not stored yet, each once.
+
+        Rows are dealt out to the buckets once, where they also meet their repeats and the stored rows.
+        """
+        new = outs.select("tx_hash", F.col("output_index").cast("long").alias("output_index"),
+                          F.col("output_value").cast("long").alias("output_value"), "output_address")
+        return new.repartition(self.buckets, *_KEY).dropDuplicates(_KEY).join(self.read(), _KEY, "left_anti")
+
     def add(self, outs: DataFrame) -> None:
         """Append the outputs that are not there yet; repeated rows count once."""
-        new = output_history(outs.limit(0), outs).select("tx_hash", F.col("output_index").cast("long").alias("output_index"),
-                                                         "output_value", "output_address")
-        (new.join(self.read(), _KEY, "left_anti").repartition(self.buckets, *_KEY)
-         .write.mode("append").format("parquet").bucketBy(self.buckets, *_KEY).sortBy(*_KEY).saveAsTable(self.name))
+        self.missing(outs).write.mode("append").format("parquet").bucketBy(self.buckets, *_KEY).sortBy(*_KEY).saveAsTable(self.name)
