@@ -172,16 +172,19 @@ def common_input_clusters(spends: DataFrame) -> DataFrame:
     ``spends`` has ``tx_hash, address``.  Each transaction links its input
     addresses as a star around its smallest one (never all pairs), then
     connected components give the clusters; ``cluster_id`` is the smallest
-    address of the cluster in binary order.
+    address of the cluster in binary order.  The search follows numbers instead
+    of addresses.
     """
     pairs = _stage(spends.select("tx_hash", "address").distinct(), "spending-addresses")
     hub = pairs.groupBy("tx_hash").agg(F.min("address").alias("hub"))
-    edges = (pairs.join(hub, "tx_hash").where(F.col("address") != F.col("hub"))
-             .select(F.col("address").alias("u"), F.col("hub").alias("v")))
-    comps = connected_components(pairs.select(F.col("address").alias("node")), edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(F.col("node").alias("address"),
-                                                 F.col("component").alias("cluster_id"), "cluster_size")
+    names = _numbered(pairs.select("address").distinct(), "clustered-addresses")
+    edges = (pairs.join(hub, "tx_hash").where(F.col("address") != F.col("hub")).select("address", "hub").distinct()
+             .join(names.select("address", F.col("id").alias("u")), "address")
+             .join(names.select(F.col("address").alias("hub"), F.col("id").alias("v")), "hub"))
+    comps = connected_components(names.select(F.col("id").alias("node")), edges)
+    labels = _stage(names.join(comps.withColumnRenamed("node", "id"), "id").select("address", "component"), "cluster-labels")
+    clusters = labels.groupBy("component").agg(F.min("address").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(clusters, "component").select("address", "cluster_id", "cluster_size")
 
 
 def trace_hops(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:
