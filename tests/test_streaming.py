@@ -229,3 +229,30 @@ def test_flows_made_again_are_those_that_a_late_output_changes(spark, tmp_path):
         flows = flow_stream.stream_payment_flows(spark, str(tmp_path / "src"), prior, str(tmp_path / "work"))
     assert [r.tx_hash for r in spark.read.parquet(str(tmp_path / "work" / "recomputed")).collect()] == [spend.txid()]
     assert [(r.tx_hash, r.value) for r in flows.collect()] == [(spend.txid(), 50.0)]
+
+
+def test_balances_of_a_batch_come_from_one_pass_over_the_history(spark, tmp_path, monkeypatch):
+    from blockgen import Tx, TxIn, TxOut, block, coinbase, line
+
+    # Made-up blocks: a spend arrives before one of the outputs that it spends, and a line comes twice.
+    made = Tx([TxIn("cd" * 32, 0)], [TxOut(60, b"\x51"), TxOut(0, b"\x51"), TxOut(5, b"\x52")])
+    spend = Tx([TxIn(made.txid(), 0), TxIn("ee" * 32, 3)], [TxOut(50, b"\x53")])
+    prior = spark.createDataFrame(
+        [("ee" * 32, 3, 100, "spent"), ("ee" * 32, 4, 7, "spent"), ("ee" * 32, 4, 7, "spent"), ("ee" * 32, 5, 9, None), ("ff" * 32, 0, 1, "kept"),
+         ("ff" * 32, 1, 0, "empty"), (None, 0, 4, "kept")], "tx_hash string, output_index int, output_value long, output_address string")
+    plans, write = {}, ls.BatchTable.write
+
+    def recorded(table, df, batch_id):
+        plans[os.path.basename(table.path), batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(ls.BatchTable, "write", recorded)
+    (tmp_path / "src").mkdir()
+    seen = []
+    for k, tx in enumerate([spend, made, made]):
+        pq.write_table(pa.table({"line": [line(k, block([tx]))] * 2}), str(tmp_path / "src" / f"part-{k}.parquet"))
+        found = ls.stream_address_balances(spark, str(tmp_path / "src"), prior, str(tmp_path / "work"))
+        seen.append({r.address: (r.balance, r.utxo_count) for r in found.collect()})
+    assert all(s.pop("kept") == (5, 2) and s.pop("spent") == (7, 1) and None not in s and "empty" not in s for s in seen)
+    assert sorted(seen[0].values()) == [(50, 1)] and sorted(seen[1].values()) == sorted(seen[2].values()) == [(5, 1), (50, 1)]
+    assert [plans["balances", k].count("FileScan") for k in (0, 1, 2)] == [1, 1, 1]
