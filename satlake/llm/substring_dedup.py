Repeated passages: move marks and digests once

Symptom: finding repeated passages (op4) shuffled nearly six times its input.
Evidence: marks, and later digests, were shuffled once to find the smallest id of each and again to join it back; every text was also hashed twice for the marks.
Fix: a window over equal marks or digests adds the smallest and largest id where the rows meet. A text has each value once, so a very common line adds one short row per text to its group. The shuffle files of each written step are deleted when it ends instead of waiting for the driver's garbage collection.
Effect: at 0.6 GB of input CPU 729 -> 796 s, shuffle 3.47 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.11 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5818 -> 4656 s, shuffle 36.20 -> 25.24 GB, spill 7.48 -> 0.00 GB, read 31.28 -> 21.16 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 1141 -> 268 MB; with hot keys, at 0.6 GB of input CPU 445 -> 523 s, shuffle 0.97 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 101 MB.

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.window import Window
 
 from satlake.llm import text as tx
-from satlake.session import ship_package
+from satlake.session import freed_shuffles, ship_package
 
 #: Words that a repeated passage has at least when it is removed.
 MIN_WORDS = 20
@@ -170,10 +171,13 @@ def _cutter(id_col: str, text_col: str, size: int, id_type: pa.DataType):
     return run
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that several ids have, and the smallest of these ids."""
-    return tx.stage(rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                    .where("first_id < last_id").select(key, "first_id"), f"shared-{key}s")
+def _with_ids(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the smallest and the largest id that has the same value of ``key``.
+
+    A text has each value once, so the largest group is one short row for every text.
+    """
+    same = Window.partitionBy(key)
+    return rows.withColumns({"first_id": F.min("id").over(same), "last_id": F.max("id").over(same)})
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -191,13 +195,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.drop("removed", "_copies")
     id_type = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    with tx.passing_tables(docs.sparkSession):
+    with tx.passing_tables(docs.sparkSession), freed_shuffles(docs.sparkSession):
         marks = rows.mapInArrow(_marker(min_words), f"id {id_type.simpleString()}, mark long")
-        marked = tx.stage(marks.join(_shared(marks, "mark").select("mark"), "mark").groupBy("id")
+        marked = tx.stage(_with_ids(marks, "mark").where("first_id < last_id").groupBy("id")
                           .agg(F.collect_set("mark").alias("marks")), "marked-texts")
         runs = tx.stage(rows.join(marked, "id").mapInArrow(
             _digester(min_words), f"id {id_type.simpleString()}, digest long"), "marked-runs", keep=True)
-    copies = (runs.join(_shared(runs, "digest"), "digest").where("first_id < id").groupBy(F.col("id").alias("_id"))
+    copies = (_with_ids(runs, "digest").where("first_id < id").groupBy(F.col("id").alias("_id"))
               .agg(F.collect_set(F.struct("digest", "first_id")).alias("_copies")))
     found = docs.join(copies, docs[id_col] == copies["_id"], "left").drop("_id")
     kept, schema = tx.extended_schema(found, _ADDED.format(id=id_type.simpleString()))

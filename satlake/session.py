@@ -101,6 +101,21 @@ def small_arrow_batches(spark: SparkSession, max_bytes: int = BLOCK_BATCH_BYTES)
         spark.conf.set(key, before)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each job run inside once it ends; the session's own setting is back afterwards.
+
+    Spark otherwise keeps them until the driver happens to collect garbage, so those of several jobs fill the disks together.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths can be opened directly."""
     if path.startswith("file:"):

@@ -90,6 +90,24 @@ def test_repeated_passage_is_cut_from_all_but_the_first_text(spark):
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_compared_where_equal_ones_meet(spark):
+    rows = [(2, f"a b c {PASSAGE}"), (2, PASSAGE), (1, None), (None, PASSAGE), (3, f"{PASSAGE} d"), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = substring_dedup.remove_repeated_passages(docs)
+        plan = cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One shuffle by digest, one by text, and one of the texts themselves.
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 3
+    # Rows that share an id keep theirs, and so does a row without one.
+    got = {(r.doc_id, r.text) for r in cut.collect()}
+    assert {r for r in rows if r[0] != 3} <= got and len(got) == len(rows)
+    assert [[s["first_id"] for s in r.removed] for r in cut.where("doc_id = 3").collect()] == [[2]]
+
+
 def plain_copies(texts, size):
     """For every text, the words in a run of ``size`` words that begins earlier in it or is in a text before it.
 
